@@ -19,7 +19,7 @@ whole-stage code generation and never leave the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landmerge.schema import DATA_COLUMNS
@@ -48,43 +48,70 @@ def _unquote(field: Column) -> Column:
     return F.nullif(value, F.lit(""))
 
 
-def parse_record(text: Column) -> Column:
-    """Check and type one record.
+def parse_records(df: DataFrame, text: str = "line", keep: list[str] | None = None) -> DataFrame:
+    """Check and type the record in column ``text`` of every row of ``df``.
 
-    ``text`` is the line without its trailing carriage return. Returns a
-    struct of ``reason`` (null for a good record) and the seven typed fields,
-    which are null whenever the record is bad.
-    """
-    quotes = F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))
-    fields = F.split(text, _SPLIT_AT_UNQUOTED_COMMA, -1)
-    shapes_ok = F.forall(fields, lambda f: f.rlike(_FIELD_SHAPE))
-    raw = [_unquote(F.get(fields, i)) for i in range(7)]
-    order_id, product, qty_t, price_t, date_t, email, region = raw
+    ``text`` holds the line without its trailing carriage return. Adds
+    ``reason`` (null for a good record) and the seven typed fields, which are
+    null whenever the record is bad; keeps the columns in ``keep``.
 
-    qty_ok = qty_t.isNull() | (qty_t.rlike(_QUANTITY) & qty_t.try_cast("bigint").isNotNull())
+    The work is split over three projections so the field split runs once
+    per line: Catalyst does not merge a projection whose costly expression
+    the next one references many times.
+    """
+    keep = list(df.columns) if keep is None else keep
+    t = F.col(text)
+    counted = df.select(
+        *keep,
+        (F.length(t) - F.length(F.replace(t, F.lit('"'), F.lit("")))).alias("_quotes"),
+    )
+    quotes = F.col("_quotes")
+    # Most lines hold no quote at all; those split on a plain comma, which
+    # needs no regular expression.
+    split = counted.select(
+        *keep,
+        "_quotes",
+        F.when(quotes == 0, F.split(t, ",", -1))
+        .otherwise(F.split(t, _SPLIT_AT_UNQUOTED_COMMA, -1))
+        .alias("_fields"),
+    )
+    fields = F.col("_fields")
+    misquoted = (quotes % 2 == 1) | ((quotes > 0) & ~F.forall(fields, lambda f: f.rlike(_FIELD_SHAPE)))
+    unq = split.select(
+        *keep,
+        misquoted.alias("_quoting"),
+        F.size(fields).alias("_n"),
+        *[_unquote(F.get(fields, i)).alias(f"_v{i}") for i in range(7)],
+    )
+    order_id, qty_t, price_t, date_t = F.col("_v0"), F.col("_v2"), F.col("_v3"), F.col("_v4")
+    checked = unq.select(
+        *keep,
+        "_quoting",
+        "_n",
+        *[f"_v{i}" for i in range(7)],
+        qty_t.try_cast("bigint").alias("_q"),
+        price_t.try_cast("double").alias("_p"),
+        F.try_to_date(date_t, "yyyy-M-d").alias("_d"),
+    )
+    q, p, d = F.col("_q"), F.col("_p"), F.col("_d")
+    qty_ok = qty_t.isNull() | (qty_t.rlike(_QUANTITY) & q.isNotNull())
     price_ok = price_t.isNull() | price_t.rlike(_PRICE)
-    date_v = F.try_to_date(date_t, "yyyy-M-d")
-    date_ok = date_t.isNull() | (date_t.rlike(_DATE) & date_v.isNotNull())
-
+    date_ok = date_t.isNull() | (date_t.rlike(_DATE) & d.isNotNull())
     reason = (
-        F.when((quotes % 2 == 1) | ~shapes_ok, F.lit("quoting"))
-        .when(F.size(fields) != 7, F.lit("field_count"))
+        F.when(F.col("_quoting"), F.lit("quoting"))
+        .when(F.col("_n") != 7, F.lit("field_count"))
         .when(order_id.isNull(), F.lit("missing_key"))
         .when(~qty_ok, F.lit("bad_quantity"))
         .when(~price_ok, F.lit("bad_price"))
         .when(~date_ok, F.lit("bad_date"))
     )
-    good = reason.isNull()
-    typed = [
-        order_id,
-        product,
-        qty_t.try_cast("bigint"),
-        price_t.try_cast("double"),
-        date_v,
-        email,
-        region,
-    ]
-    return F.struct(
-        reason.alias("reason"),
-        *[F.when(good, v).alias(n) for v, n in zip(typed, DATA_COLUMNS)],
+    with_reason = checked.select(*keep, "_v0", "_v1", "_q", "_p", "_d", "_v5", "_v6", reason.alias("reason"))
+    good = F.col("reason").isNull()
+    typed = ["_v0", "_v1", "_q", "_p", "_d", "_v5", "_v6"]
+    return with_reason.select(
+        *keep,
+        "reason",
+        *[F.when(good, F.col(v)).alias(n) for v, n in zip(typed, DATA_COLUMNS)],
     )
+
+

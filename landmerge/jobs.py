@@ -8,6 +8,8 @@ state) write below the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from landmerge.plans.feed import Feed
 from landmerge.plans.ingest import IngestOptions, IngestPlan
 from landmerge.session import new_run_dir, read_table
 from landmerge.sources.arrivals import decode_arrivals
+from landmerge.schema import TARGET_COLUMNS
 from landmerge.sources.tables import write_snapshot
 
 BULK_EXPORT_NAME = "backfill/2025-02/full_order_export.csv"
@@ -42,6 +45,27 @@ def plan_of(spark: SparkSession, folder: str, policy: str = "sql", staging_dir:
     return IngestPlan(feed, target, IngestOptions(policy=policy))
 
 
+@contextmanager
+def staged_plan(spark: SparkSession, folder: str, job: str, policy: str = "sql", arrivals=None):
+    """An :class:`IngestPlan` whose parsed records are staged under a fresh run
+    folder; the staging is released on exit, on success and on failure."""
+    run = new_run_dir(spark, job)
+    plan = plan_of(spark, folder, policy, staging_dir=f"{run}/staging", arrivals=arrivals)
+    plan.run_dir = run
+    try:
+        yield plan
+    finally:
+        plan.feed.release()
+
+
+def materialised(spark: SparkSession, job: str, build, **kw) -> DataFrame:
+    """Run ``build(plan)`` over a staged plan, write its result whole, release
+    the staging, and return the written result."""
+    with staged_plan(spark, kw.pop("folder"), job, **kw) as plan:
+        path = write_snapshot(build(plan), f"{plan.run_dir}/result")
+    return spark.read.parquet(path)
+
+
 # -- ingest ------------------------------------------------------------------
 def run_ingest(spark: SparkSession, folder: str, policy: str = "sql", arrivals=None, job="ingest") -> DataFrame:
     """Apply the arrivals, write the new table state whole, and return it.
@@ -49,12 +73,8 @@ def run_ingest(spark: SparkSession, folder: str, policy: str = "sql", arrivals=N
     Parsed records are staged under a fresh run folder and released once the
     table is written, on success and on failure.
     """
-    run = new_run_dir(spark, job)
-    plan = plan_of(spark, folder, policy, staging_dir=f"{run}/staging", arrivals=arrivals)
-    try:
-        path = write_snapshot(plan.final_table(), f"{run}/orders")
-    finally:
-        plan.feed.release()
+    with staged_plan(spark, folder, job, policy, arrivals) as plan:
+        path = write_snapshot(plan.final_table(), f"{plan.run_dir}/orders")
     return spark.read.parquet(path)
 
 
@@ -75,7 +95,7 @@ def ingest_policy_error(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_report(spark: SparkSession, folder: str) -> DataFrame:
     """One outcome per arrival, as the ingest applies them."""
-    return plan_of(spark, folder).load_report()
+    return materialised(spark, "load_report", lambda p: p.load_report(), folder=folder)
 
 
 def bulk_export_arrival(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,3 +110,306 @@ def ingest_one_arrival(spark: SparkSession, folder: str) -> DataFrame:
     """The handler for one arrival (the bulk export's first delivery) alone."""
     return run_ingest(spark, folder, "sql", arrivals=bulk_export_arrival(spark, folder),
                       job="ingest_one_arrival")
+
+
+# -- arrivals and the store ---------------------------------------------------
+def _decoded(spark, folder):
+    return decode_arrivals(read_table(spark, folder, "arrivals"))
+
+
+def decode_arrivals_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every arrival's payload as typed fields, with the object URI."""
+    return _decoded(spark, folder).select(
+        "seq", "bucket", "name", "content_type", "size", "generation", "time_created", "uri"
+    )
+
+
+def route_arrivals_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Load, skip or hidden, for every arrival, from the name alone."""
+    return _decoded(spark, folder).select("seq", "name", "route")
+
+
+def repeated_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    from landmerge.operators.events import repeated_deliveries as f
+
+    return f(_decoded(spark, folder))
+
+
+def reuploaded_objects(spark: SparkSession, folder: str) -> DataFrame:
+    from landmerge.operators.events import reuploaded_objects as f
+
+    return f(_decoded(spark, folder))
+
+
+def stale_generation_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    from landmerge.operators.events import stale_generation_arrivals as f
+
+    return f(_decoded(spark, folder))
+
+
+def missed_objects(spark: SparkSession, folder: str) -> DataFrame:
+    from landmerge.operators.events import missed_objects as f
+
+    return f(_decoded(spark, folder), read_table(spark, folder, "object_lines"))
+
+
+def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    from landmerge.operators.events import late_arrivals as f
+
+    return f(_decoded(spark, folder), hours=1.0)
+
+
+def arrival_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    from landmerge.operators.events import arrival_lag_quantiles as f
+
+    return f(_decoded(spark, folder))
+
+
+# -- files: validation and staging -------------------------------------------
+def validate_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Per loadable arrival: records, bad records, verdict, first bad line."""
+    return feed_of(spark, folder).validation.select(
+        "seq", "generation", "rows_read", "bad_rows", "valid", "first_bad_line"
+    )
+
+
+def typed_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Good records of every loadable file, typed by position."""
+    return feed_of(spark, folder).typed_scan()
+
+
+def staged_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Stamped rows of every valid file, as they will enter the target."""
+    return feed_of(spark, folder).staged_source()
+
+
+def quarantine_bad_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Bad records with the first check they fail, written apart from the target."""
+    run = new_run_dir(spark, "quarantine")
+    path = write_snapshot(feed_of(spark, folder).quarantine(), f"{run}/quarantine")
+    return spark.read.parquet(path)
+
+
+def header_check(spark: SparkSession, folder: str) -> DataFrame:
+    """What each loadable file's skipped first line was."""
+    return feed_of(spark, folder).header_check()
+
+
+def duplicate_keys_in_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys repeated within one file, and whether the target already holds them."""
+    return feed_of(spark, folder).repeated_keys_in_files(read_table(spark, folder, "current_orders"))
+
+
+def approx_feed_distinct_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact staged row count and estimated distinct keys across valid files."""
+    s = feed_of(spark, folder).staged_source()
+    return s.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.approx_count_distinct("order_id", 0.01).alias("distinct_keys"),
+    )
+
+
+def approx_records_per_file_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quantiles of records per loadable file, and the exact maximum."""
+    v = feed_of(spark, folder).validation
+    ps = [0.5, 0.9, 0.99, 0.999]
+    agg = v.agg(F.percentile_approx("rows_read", ps, 100_000).alias("q"), F.max("rows_read").alias("max_rows"))
+    return agg.select(
+        F.explode(F.arrays_zip(F.array(*[F.lit(p) for p in ps]).alias("p"), F.col("q").alias("rows_read"))).alias("z"),
+        "max_rows",
+    ).select(F.col("z.p").alias("p"), F.col("z.rows_read").cast("bigint").alias("rows_read"), "max_rows")
+
+
+# -- one file into the target -------------------------------------------------
+def _bulk_generation_source(plan):
+    """The stamped source of a single-arrival plan; empty when it is rejected."""
+    source = plan.feed.staged_source().join(plan.accepted.select("seq"), "seq", "left_semi")
+    return source.select(*TARGET_COLUMNS)
+
+
+def _branch_job(spark, folder, job, pick):
+    from landmerge.operators.merge import merge_branches
+
+    return materialised(
+        spark, job, lambda p: pick(merge_branches(p.target, _bulk_generation_source(p))),
+        folder=folder, arrivals=bulk_export_arrival(spark, folder),
+    )
+
+
+def upsert_generation(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the bulk export into the target and write the result as one new state."""
+    return _branch_job(spark, folder, "upsert_generation", lambda b: b.result())
+
+
+def upsert_updated(spark: SparkSession, folder: str) -> DataFrame:
+    return _branch_job(spark, folder, "upsert_updated", lambda b: b.updated)
+
+
+def upsert_inserted(spark: SparkSession, folder: str) -> DataFrame:
+    return _branch_job(spark, folder, "upsert_inserted", lambda b: b.inserted)
+
+
+def upsert_untouched(spark: SparkSession, folder: str) -> DataFrame:
+    return _branch_job(spark, folder, "upsert_untouched", lambda b: b.untouched)
+
+
+# -- the target as it stands -----------------------------------------------------
+def _current(spark, folder):
+    return read_table(spark, folder, "current_orders")
+
+
+def load_summary(spark: SparkSession, folder: str) -> DataFrame:
+    from landmerge.operators.reports import load_summary as f
+
+    return f(_current(spark, folder))
+
+
+def approx_load_summary(spark: SparkSession, folder: str) -> DataFrame:
+    from landmerge.operators.reports import approx_load_summary as f
+
+    return f(_current(spark, folder))
+
+
+def file_profile(spark: SparkSession, folder: str) -> DataFrame:
+    from landmerge.operators.reports import file_profile as f
+
+    return f(_current(spark, folder))
+
+
+def preview_first_keys(spark: SparkSession, folder: str) -> DataFrame:
+    from landmerge.operators.reports import preview
+
+    return preview(_current(spark, folder), n=5)
+
+
+# Keys looked up by the key_lookup job: present, absent, and variants that
+# differ only in case or a trailing space.
+LOOKUP_KEYS = ["ORD-0000000001", "ORD-0000000002", "ORD-0000000003", "ord-0000000001",
+               "ORD-0000000001 ", "ORD-0050000000", "ORD-9999999999"]
+
+
+def key_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    from landmerge.operators.reports import lookup
+
+    return lookup(_current(spark, folder), LOOKUP_KEYS)
+
+
+def largest_source_file(table: DataFrame) -> str | None:
+    """The source file that owns the most rows (ties by name)."""
+    top = (
+        table.where(F.col("source_file").isNotNull())
+        .groupBy("source_file").count()
+        .orderBy(F.desc("count"), "source_file")
+        .first()
+    )
+    return top["source_file"] if top else None
+
+
+def rows_from_file(spark: SparkSession, folder: str) -> DataFrame:
+    from landmerge.operators.reports import rows_from_file as f
+
+    t = _current(spark, folder)
+    return f(t, largest_source_file(t) or "")
+
+
+def target_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    from landmerge.operators.reports import duplicate_keys
+
+    return duplicate_keys(_current(spark, folder))
+
+
+def key_variant_groups(spark: SparkSession, folder: str) -> DataFrame:
+    from landmerge.operators.reports import key_variant_groups as f
+
+    return f(_current(spark, folder))
+
+
+# -- after the whole feed ----------------------------------------------------------
+def load_summary_after_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    from landmerge.operators.reports import load_summary as f
+
+    return f(ingest_files(spark, folder))
+
+
+def file_profile_after_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    from landmerge.operators.reports import file_profile as f
+
+    return f(ingest_files(spark, folder))
+
+
+def final_duplicate_keys_after_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    from landmerge.operators.reports import duplicate_keys
+    from landmerge.plans.history import with_feed_flag
+
+    return with_feed_flag(duplicate_keys(ingest_files(spark, folder)), _current(spark, folder))
+
+
+def load_report_summary(spark: SparkSession, folder: str) -> DataFrame:
+    from landmerge.operators.outcomes import load_report_summary as f
+
+    return f(load_report(spark, folder))
+
+
+def daily_load_volume(spark: SparkSession, folder: str) -> DataFrame:
+    from landmerge.operators.outcomes import daily_load_volume as f
+
+    return materialised(spark, "daily_load_volume", lambda p: f(p.load_report(), p.feed.decoded), folder=folder)
+
+
+def failures_by_prefix(spark: SparkSession, folder: str) -> DataFrame:
+    from landmerge.operators.outcomes import failures_by_prefix as f
+
+    return materialised(spark, "failures_by_prefix", lambda p: f(p.load_report(), p.feed.decoded), folder=folder)
+
+
+# -- write history ------------------------------------------------------------------
+def _history_job(spark, folder, job, build):
+    from landmerge.plans.history import History
+
+    return materialised(spark, job, lambda p: build(History(p)), folder=folder)
+
+
+def change_log(spark: SparkSession, folder: str) -> DataFrame:
+    return _history_job(spark, folder, "change_log", lambda h: h.change_log())
+
+
+def merge_counts_per_file(spark: SparkSession, folder: str) -> DataFrame:
+    return _history_job(spark, folder, "merge_counts", lambda h: h.merge_counts())
+
+
+def update_column_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return _history_job(spark, folder, "column_changes", lambda h: h.column_changes())
+
+
+def older_date_overwrites(spark: SparkSession, folder: str) -> DataFrame:
+    return _history_job(spark, folder, "older_dates", lambda h: h.older_date_overwrites())
+
+
+def surviving_rows_per_file(spark: SparkSession, folder: str) -> DataFrame:
+    return _history_job(spark, folder, "surviving_rows", lambda h: h.surviving_rows())
+
+
+def superseded_files(spark: SparkSession, folder: str) -> DataFrame:
+    return _history_job(spark, folder, "superseded", lambda h: h.superseded_files(h.plan.final_table()))
+
+
+def most_written_keys(history, n: int = 5) -> list[str]:
+    """The ``n`` keys the feed writes most often (ties by key)."""
+    top = (
+        history.writes.groupBy("order_id").count()
+        .orderBy(F.desc("count"), "order_id").limit(n).collect()
+    )
+    return [r["order_id"] for r in top]
+
+
+def key_audit_trail(spark: SparkSession, folder: str) -> DataFrame:
+    """The write history of the feed's most often written keys."""
+    return _history_job(spark, folder, "audit_trail", lambda h: h.audit_trail(most_written_keys(h)))
+
+
+def table_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The target as it stood right after the bulk export's first arrival."""
+    a = read_table(spark, folder, "arrivals")
+    cut = bulk_export_arrival(spark, folder).agg(F.max("seq")).first()[0]
+    upto = a.where(F.col("seq") <= F.lit(cut)) if cut is not None else a
+    return run_ingest(spark, folder, "sql", arrivals=upto, job="table_as_of")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from landmerge.functions.names import ROUTE_LOAD
 from landmerge.schema import DATA_COLUMNS, EXPECTED_HEADER, TARGET_COLUMNS
+from landmerge.session import spread
 from landmerge.sources.lines import first_lines, lines_of, parse_lines
 
 
@@ -42,7 +43,7 @@ class Feed:
     @cached_property
     def lines(self) -> DataFrame:
         """Lines of the versions named by loadable arrivals."""
-        return lines_of(self.object_lines, self.loadable.select("generation"))
+        return lines_of(spread(self.object_lines), self.loadable.select("generation"))
 
     # -- records ------------------------------------------------------------
     @cached_property
@@ -53,6 +54,8 @@ class Feed:
         once and read back, which cuts the lineage and spares re-parsing.
         """
         parsed = parse_lines(self.lines)
+        # Raw text is kept for bad records only, which the quarantine needs.
+        parsed = parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
         if self.staging_dir is None:
             return parsed
         path = f"{self.staging_dir}/records"
@@ -142,17 +145,19 @@ class Feed:
 
     def header_check(self) -> DataFrame:
         """Classify the first line of each loadable arrival's file."""
-        from landmerge.functions.csv_record import parse_record, strip_one_cr
+        from landmerge.functions.csv_record import parse_records, strip_one_cr
 
         heads = first_lines(self.lines).select(
             "generation", strip_one_cr(F.col("first_line")).alias("first_line")
         )
-        rec = parse_record(F.col("first_line"))
+        heads = parse_records(heads, "first_line", ["generation", "first_line"]).select(
+            "generation", "first_line", "reason"
+        )
         no_bom = F.regexp_replace("first_line", r"^\uFEFF", "")
         status = (
             F.when(F.col("first_line").isNull(), F.lit("none"))
             .when(no_bom == F.lit(EXPECTED_HEADER), F.lit("expected"))
-            .when((F.col("first_line") != "") & rec.getField("reason").isNull(), F.lit("data"))
+            .when(F.col("reason").isNull(), F.lit("data"))
             .otherwise(F.lit("other"))
         )
         return (

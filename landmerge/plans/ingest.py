@@ -108,14 +108,19 @@ class IngestPlan:
             valid.join(vk.select("generation", "order_id").join(watched, "order_id", "left_semi"), "generation")
             .select("seq", "order_id")
         )
+        if at_risk.isEmpty():
+            return valid.select("seq").limit(0)
+        risky_keys = _materialise(risky_keys)
+        occurrences = _materialise(occurrences)
         status = (
             at_risk.select("seq")
             .join(in_target.distinct().withColumn("rej", F.lit(True)), "seq", "left")
             .select("seq", F.when(F.col("rej"), F.lit("rejected")).otherwise(F.lit("open")).alias("state"))
         )
         status = _materialise(status)
-        for _ in range(self.options.max_rounds):
+        for rounds in range(self.options.max_rounds):
             if status.where(F.col("state") == "open").isEmpty():
+                self.resolution_rounds = rounds
                 break
             occ = occurrences.join(status, "seq", "left").select(
                 "seq", "order_id", F.coalesce("state", F.lit("accepted")).alias("state")

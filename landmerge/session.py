@@ -43,3 +43,16 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one Parquet table ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def spread(df: DataFrame, factor: int = 2) -> DataFrame:
+    """Spread a scan that arrives in fewer partitions than the cluster has cores.
+
+    Large inputs already come in many file splits and pass through unchanged;
+    a small file read as a single split is redistributed round-robin, so the
+    CPU-bound steps after it (record parsing) use every core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores * factor)

@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landmerge.functions.csv_record import parse_record, strip_one_cr
-from landmerge.schema import DATA_COLUMNS
+from landmerge.functions.csv_record import parse_records, strip_one_cr
 
 
 def lines_of(object_lines: DataFrame, generations: DataFrame) -> DataFrame:
@@ -43,11 +42,4 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .select("generation", "line_no", strip_one_cr(F.col("line")).alias("line"))
         .where(F.col("line") != "")
     )
-    rec = parse_record(F.col("line"))
-    return body.select(
-        "generation",
-        "line_no",
-        "line",
-        rec.getField("reason").alias("reason"),
-        *[rec.getField(c).alias(c) for c in DATA_COLUMNS],
-    )
+    return parse_records(body, "line", ["generation", "line_no", "line"])
