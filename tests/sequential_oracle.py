@@ -51,9 +51,11 @@ def typed(vals):
     return [vals[0], vals[1], q, p, d, vals[5], vals[6]]
 
 
-def simulate(arrivals, object_lines, current, policy="sql", upto=None):
+def simulate(arrivals, object_lines, current, policy="sql", upto=None, writes=None, sizes=None):
     """arrivals: [(seq, received_at, payload)], object_lines: [(gen, line_no, line)],
-    current: list of 9-tuples. Returns (table rows, report dict seq -> tuple)."""
+    current: list of 9-tuples. Returns (table rows, report dict seq -> tuple).
+    ``writes`` (a list) receives (seq, action, old row, new row) per table row
+    written; ``sizes`` (a dict) the table size after each loaded arrival."""
     by_gen = defaultdict(list)
     for g, n, l in object_lines:
         by_gen[g].append((n, l))
@@ -97,12 +99,20 @@ def simulate(arrivals, object_lines, current, policy="sql", upto=None):
         new_table = []
         for row in table:
             if row[0] in src:
-                new_table.append(src[row[0]][:7] + [received_at, uri])
+                new = src[row[0]][:7] + [received_at, uri]
+                new_table.append(new)
+                if writes is not None:
+                    writes.append((seq, "update", row, new))
             else:
                 new_table.append(row)
         for rec in recs:
             if held[rec[0]] == 0:
-                new_table.append(rec[:7] + [received_at, uri])
+                new = rec[:7] + [received_at, uri]
+                new_table.append(new)
+                if writes is not None:
+                    writes.append((seq, "insert", None, new))
         table = new_table
         report[seq] = (uri, "loaded", len(good), 0, None)
+        if sizes is not None:
+            sizes[seq] = len(table)
     return [tuple(r) for r in table], report
