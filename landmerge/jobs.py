@@ -413,3 +413,52 @@ def table_as_of(spark: SparkSession, folder: str) -> DataFrame:
     cut = bulk_export_arrival(spark, folder).agg(F.max("seq")).first()[0]
     upto = a.where(F.col("seq") <= F.lit(cut)) if cut is not None else a
     return run_ingest(spark, folder, "sql", arrivals=upto, job="table_as_of")
+
+
+# -- landing files and teardown ----------------------------------------------------
+def write_landing_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every CSV object version named by an arrival, laid out byte for byte as a file."""
+    from landmerge.sources.landing import encoded_name, write_files
+
+    root = f"{new_run_dir(spark, 'landing')}/landing"
+    d = _decoded(spark, folder).where(F.lower("name").endswith(".csv"))
+    versions = d.groupBy("generation").agg(F.min_by("name", "seq").alias("name"))
+    files = versions.select(
+        F.col("generation").alias("file_id"),
+        "name",
+        F.concat(F.lit("g"), F.col("generation").cast("string"), F.lit("/"), encoded_name(F.col("name"))).alias("path"),
+    )
+    lines = read_table(spark, folder, "object_lines").select(
+        F.col("generation").alias("file_id"), "line_no", "line"
+    ).join(files.select("file_id"), "file_id", "left_semi")
+    written = write_files(files, lines, root)
+    return files.join(written, "path").select(
+        F.col("file_id").alias("generation"), "name", "path", "n_lines", "n_bytes"
+    )
+
+
+def drop_namespace(spark: SparkSession, folder: str) -> DataFrame:
+    """Set up a namespace holding the target, then tear it down with all its tables.
+
+    Returns one row per step: the namespace, whether it existed, the tables
+    and rows it held, and whether it exists afterwards. Dropping an absent
+    namespace is not an error.
+    """
+    from landmerge.schema import target_schema
+    from landmerge.sources.tables import create_table
+    from landmerge.sources.tables import drop_namespace as drop
+
+    run = new_run_dir(spark, "namespace")
+    ns = "landmerge_" + run.rsplit("-", 1)[-1]
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns} LOCATION '{run}/warehouse'")
+    create_table(spark, f"{ns}.orders", target_schema(), "Current orders, one row per order", f"{run}/orders")
+    _current(spark, folder).select(*TARGET_COLUMNS).write.mode("append").insertInto(f"{ns}.orders")
+    steps = []
+    for attempt in ("drop", "drop again"):
+        tables_held = len(spark.catalog.listTables(ns)) if spark.catalog.databaseExists(ns) else 0
+        rows = spark.table(f"{ns}.orders").count() if tables_held else 0
+        existed = drop(spark, ns)
+        steps.append((attempt, ns, existed, tables_held, rows, spark.catalog.databaseExists(ns)))
+    schema = ("step string, namespace string, existed boolean, tables bigint, rows bigint, "
+              "exists_after boolean")
+    return spark.createDataFrame(steps, schema)
