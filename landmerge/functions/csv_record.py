@@ -60,6 +60,9 @@ def parse_records(df: DataFrame, text: str = "line", keep: list[str] | None = No
     the next one references many times.
     """
     keep = list(df.columns) if keep is None else keep
+    out_cols = list(keep)
+    if text not in keep:
+        keep = keep + [text]
     t = F.col(text)
     counted = df.select(
         *keep,
@@ -84,6 +87,7 @@ def parse_records(df: DataFrame, text: str = "line", keep: list[str] | None = No
         *[_unquote(F.get(fields, i)).alias(f"_v{i}") for i in range(7)],
     )
     order_id, qty_t, price_t, date_t = F.col("_v0"), F.col("_v2"), F.col("_v3"), F.col("_v4")
+    keep = out_cols
     checked = unq.select(
         *keep,
         "_quoting",

@@ -31,6 +31,19 @@ class Feed:
         self.object_lines = object_lines
         self.staging_dir = staging_dir
         self._staged_paths: list[str] = []
+        self._kept: list[DataFrame] = []
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Persist an intermediate result read several times; released with the staging.
+
+        Only when staging is on: the persisted blocks are rebuilt from the
+        staged Parquet if an executor is lost.
+        """
+        if self.staging_dir is None:
+            return df
+        df = df.persist()
+        self._kept.append(df)
+        return df
 
     # -- arrivals -----------------------------------------------------------
     @cached_property
@@ -81,7 +94,7 @@ class Feed:
         zero records and is valid.
         """
         v = self.loadable.join(self.version_stats, "generation", "left")
-        return v.select(
+        return self.keep(v.select(
             "seq",
             "generation",
             "received_at",
@@ -90,7 +103,7 @@ class Feed:
             F.coalesce("bad_rows", F.lit(0)).cast("bigint").alias("bad_rows"),
             (F.coalesce("bad_rows", F.lit(0)) == 0).alias("valid"),
             F.col("first_bad_line"),
-        )
+        ))
 
     @cached_property
     def valid_arrivals(self) -> DataFrame:
@@ -113,10 +126,10 @@ class Feed:
         large share of all lines is split over many tasks.
         """
         vals = F.struct(*[F.col(c) for c in DATA_COLUMNS[1:]])
-        return self.good.groupBy("generation", "order_id").agg(
+        return self.keep(self.good.groupBy("generation", "order_id").agg(
             F.count(F.lit(1)).alias("m"),
             F.max_by(vals, "line_no").alias("last"),
-        )
+        ))
 
     def typed_scan(self) -> DataFrame:
         """Good records of every loadable arrival, one copy per arrival."""
@@ -188,6 +201,9 @@ class Feed:
 
     def release(self) -> None:
         """Drop staged records written by this feed, on success or failure."""
+        for df in self._kept:
+            df.unpersist()
+        self._kept.clear()
         if not self._staged_paths:
             return
         spark = self.decoded.sparkSession

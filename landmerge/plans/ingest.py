@@ -95,7 +95,6 @@ class IngestPlan:
         return self._resolve_sql_rejections(valid, vk)
 
     def _resolve_sql_rejections(self, valid: DataFrame, vk: DataFrame) -> DataFrame:
-        spark = valid.sparkSession
         repeated = vk.where(F.col("m") > 1).select("generation", "order_id")
         at_risk = valid.join(repeated.select("generation").distinct(), "generation", "left_semi")
         # (arrival, repeated key) pairs: one per key a risky file repeats.
@@ -186,14 +185,14 @@ class IngestPlan:
     @cached_property
     def key_stats(self) -> DataFrame:
         """Per key written by the feed: first and last write and what they hold."""
-        return self.writes.groupBy("order_id").agg(
+        return self.feed.keep(self.writes.groupBy("order_id").agg(
             F.min("seq").alias("first_seq"),
             F.max("seq").alias("last_seq"),
             F.min_by("m", "seq").alias("m_first"),
             F.min_by("generation", "seq").alias("first_generation"),
             F.count(F.lit(1)).alias("n_writes"),
             F.max_by("row", "seq").alias("last_row"),
-        )
+        ))
 
     @cached_property
     def write_facts(self) -> DataFrame:

@@ -6,16 +6,29 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Settings the jobs rely on; all are standard Spark SQL options.
-RECOMMENDED_CONF = {
+# Runtime SQL settings the jobs apply; all are standard Spark options.
+# Broadcasts are decided from measured sizes only: the planner's estimate
+# for Parquet comes from compressed file bytes and can be far too small, so
+# estimate-based broadcast is off, and adaptive execution converts a join to
+# a broadcast once the shuffle output of one side has been measured below
+# its threshold. Skewed partitions of sort-merge joins are split.
+JOB_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 
+def configure(spark: SparkSession) -> SparkSession:
+    """Apply :data:`JOB_CONF` to the session."""
+    for k, v in JOB_CONF.items():
+        spark.conf.set(k, v)
+    return spark
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -37,11 +50,13 @@ def work_root(spark: SparkSession) -> str:
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder below the work root for one run of a job."""
+    configure(spark)
     return f"{work_root(spark)}/landmerge/{job}-{uuid.uuid4().hex[:12]}"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one Parquet table ``<folder>/<name>.parquet``."""
+    configure(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
