@@ -33,3 +33,66 @@ def running_sum(df: DataFrame, order_col: str, value_col: str, out_col: str,
         .withColumn(out_col, (F.col("_offset") + F.sum(value_col).over(inside)).cast("bigint"))
         .drop("_blk", "_offset")
     )
+
+
+def _buckets(df: DataFrame, order_col: str, buckets: int):
+    lo, hi = df.agg(F.min(order_col), F.max(order_col)).first()
+    if lo is None:
+        return F.lit(0).cast("bigint")
+    width = max(1, (hi - lo) // buckets + 1)
+    return F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("bigint")
+
+
+def lag_within(df: DataFrame, keys: list[str], order_col: str, values: list[str],
+               prefix: str = "prev_", buckets: int = 1024) -> DataFrame:
+    """Add ``prefix + v`` for each of ``values`` (and ``order_col``): the values of
+    the previous row with the same ``keys`` in ``order_col`` order, else null.
+
+    A window over one key would hold every row of that key in one task. Here
+    rows are windowed per key and range bucket of ``order_col``, so a key that
+    owns a large share of rows is spread over up to ``buckets`` tasks; the
+    last row of each (key, bucket) is carried to the next bucket with a
+    window over at most ``buckets`` rows per key. ``order_col`` must be
+    unique within a key.
+    """
+    cols = [order_col] + [v for v in values if v != order_col]
+    b = _buckets(df, order_col, buckets)
+    inner = Window.partitionBy(*keys, "_b").orderBy(order_col)
+    x = df.withColumn("_b", b).select(
+        "*", *[F.lag(c).over(inner).alias(f"{prefix}{c}") for c in cols]
+    )
+    last = x.groupBy(*keys, "_b").agg(F.max_by(F.struct(*cols), order_col).alias("_last"))
+    across = Window.partitionBy(*keys).orderBy("_b")
+    carry = (
+        last.select(*keys, "_b", F.lag("_last").over(across).alias("_carry"))
+        .where(F.col("_carry").isNotNull())
+    )
+    first_in_bucket = F.col(f"{prefix}{order_col}").isNull()
+    joined = x.join(carry, [*keys, "_b"], "left")
+    return joined.select(
+        *[c for c in x.columns if c != "_b" and not c.startswith(prefix)],
+        *[
+            F.when(first_in_bucket, F.col("_carry").getField(c)).otherwise(F.col(f"{prefix}{c}")).alias(f"{prefix}{c}")
+            for c in cols
+        ],
+    )
+
+
+def running_max_before(df: DataFrame, keys: list[str], order_col: str, value: str, out_col: str,
+                       buckets: int = 1024) -> DataFrame:
+    """Add ``out_col``: the greatest ``value`` among earlier rows (by ``order_col``)
+    with the same ``keys``, else null. Spread over key and range bucket as in
+    :func:`lag_within`."""
+    b = _buckets(df, order_col, buckets)
+    inner = Window.partitionBy(*keys, "_b").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    x = df.withColumn("_b", b).withColumn("_in", F.max(value).over(inner))
+    per_bucket = x.groupBy(*keys, "_b").agg(F.max(value).alias("_bmax"))
+    across = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_bucket.select(*keys, "_b", F.max("_bmax").over(across).alias("_carry")).where(
+        F.col("_carry").isNotNull()
+    )
+    out = x.join(carry, [*keys, "_b"], "left")
+    return out.select(
+        *[c for c in df.columns],
+        F.greatest(F.col("_in"), F.col("_carry")).alias(out_col),
+    )

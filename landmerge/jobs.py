@@ -462,3 +462,10 @@ def drop_namespace(spark: SparkSession, folder: str) -> DataFrame:
     schema = ("step string, namespace string, existed boolean, tables bigint, rows bigint, "
               "exists_after boolean")
     return spark.createDataFrame(steps, schema)
+
+
+def reupload_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Records added or removed by each new version of a re-uploaded object."""
+    from landmerge.plans.feed import version_diffs
+
+    return materialised(spark, "reupload_diff", lambda p: version_diffs(p.feed), folder=folder)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landmerge.functions.names import ROUTE_LOAD, utc_day
+from landmerge.functions.running import running_max_before
 
 
 def repeated_deliveries(decoded: DataFrame) -> DataFrame:
@@ -40,15 +41,12 @@ def stale_generation_arrivals(decoded: DataFrame) -> DataFrame:
     """Loadable arrivals naming an older version than one already applied.
 
     The newest version seen before each arrival is a running maximum per
-    object name; the window holds one row per arrival of that name.
+    object name, spread over ranges of ``seq`` so that a name delivered
+    very often does not gather in one task.
     """
-    load = decoded.where(F.col("route") == ROUTE_LOAD)
-    before = Window.partitionBy("bucket", "name").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        load.select("seq", "bucket", "name", "generation", F.max("generation").over(before).alias("newest_seen"))
-        .where(F.col("generation") < F.col("newest_seen"))
-        .select("seq", "name", "generation", "newest_seen")
-    )
+    load = decoded.where(F.col("route") == ROUTE_LOAD).select("seq", "bucket", "name", "generation")
+    seen = running_max_before(load, ["bucket", "name"], "seq", "generation", "newest_seen")
+    return seen.where(F.col("generation") < F.col("newest_seen")).select("seq", "name", "generation", "newest_seen")
 
 
 def missed_objects(decoded: DataFrame, object_lines: DataFrame) -> DataFrame:

@@ -218,3 +218,41 @@ class Feed:
 def target_frame(df: DataFrame) -> DataFrame:
     """The target's nine columns in their declared order."""
     return df.select(*TARGET_COLUMNS)
+
+
+def version_diffs(feed: Feed) -> DataFrame:
+    """For each object name uploaded in several versions, the records each
+    version added or removed compared with the version before it.
+
+    Records are a version's good records as seven typed fields, compared as
+    multisets with nulls equal. Both versions' record counts go into one
+    signed aggregate (old counts negative, new positive), so no record is
+    joined against another and a large version is spread over many tasks.
+    """
+    from landmerge.functions.running import lag_within
+
+    versions = feed.loadable.select("bucket", "name", "generation").distinct()
+    pairs = lag_within(versions, ["bucket", "name"], "generation", [], prefix="old_").select(
+        "bucket", "name", "old_generation", F.col("generation").alias("new_generation"),
+    ).where(F.col("old_generation").isNotNull())
+    counts = feed.good.groupBy("generation", *DATA_COLUMNS).agg(F.count(F.lit(1)).alias("c"))
+    old = pairs.join(counts.withColumnRenamed("generation", "old_generation"), "old_generation").select(
+        "name", "old_generation", "new_generation", *DATA_COLUMNS, (-F.col("c")).alias("delta")
+    )
+    new = pairs.join(counts.withColumnRenamed("generation", "new_generation"), "new_generation").select(
+        "name", "old_generation", "new_generation", *DATA_COLUMNS, F.col("c").alias("delta")
+    )
+    net = (
+        old.unionByName(new)
+        .groupBy("name", "old_generation", "new_generation", *DATA_COLUMNS)
+        .agg(F.sum("delta").alias("delta"))
+        .where(F.col("delta") != 0)
+    )
+    return net.select(
+        "name",
+        "old_generation",
+        "new_generation",
+        F.when(F.col("delta") > 0, F.lit("added")).otherwise(F.lit("removed")).alias("change"),
+        *DATA_COLUMNS,
+        F.explode(F.array_repeat(F.lit(1), F.abs("delta").cast("int"))).alias("_"),
+    ).drop("_")

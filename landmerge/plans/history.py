@@ -11,10 +11,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landmerge.functions.running import running_sum
+from landmerge.functions.running import lag_within, running_sum
 from landmerge.plans.ingest import IngestPlan
 from landmerge.schema import DATA_COLUMNS, NON_KEY_DATA_COLUMNS, TARGET_COLUMNS
 
@@ -43,21 +43,10 @@ class History:
         for a key's first rewrite they are the starting table's rows, or the
         records a repeated insert added.
         """
-        w = self.writes
-        prev = Window.partitionBy("order_id").orderBy("seq")
-        upd = w.select(
-            "seq",
-            "order_id",
-            "action",
-            "rows",
-            "row",
-            "in_target",
-            "first_seq",
-            "m_first",
-            F.lag("seq").over(prev).alias("prev_seq"),
-            F.lag("row").over(prev).alias("prev_row"),
-            F.lag("generation").over(prev).alias("prev_generation"),
-        ).where(F.col("action") == "update")
+        w = self.writes.select(
+            "seq", "order_id", "action", "rows", "row", "in_target", "first_seq", "m_first", "generation"
+        )
+        upd = lag_within(w, ["order_id"], "seq", ["row", "generation"]).where(F.col("action") == "update")
         new_vals = [F.col("row").getField(c).alias(f"new_{c}") for c in _VALUE_COLUMNS]
 
         # First rewrite of a key the starting table holds: its rows, one by one.

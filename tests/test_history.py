@@ -97,3 +97,31 @@ def test_audit_trail(spark, folder):
     assert keys
     exp = collections.Counter((seq, action, *new) for seq, action, _, new in writes if new[0] in keys)
     assert got == exp
+
+
+def test_reupload_diff(spark, folder):
+    import json
+
+    from sequential_oracle import records_of, route, typed
+
+    a, lines, _ = jobs.tables(spark, folder)
+    by_gen = collections.defaultdict(list)
+    for g, n, l in (tuple(r) for r in lines.collect()):
+        by_gen[g].append((n, l))
+    versions = collections.defaultdict(set)
+    for r in a.collect():
+        p = json.loads(r.payload)
+        if route(p["name"]) == "load":
+            versions[(p["bucket"], p["name"])].add(int(p["generation"]))
+    exp = collections.Counter()
+    for (_, name), gens in versions.items():
+        gens = sorted(gens)
+        for old, new in zip(gens, gens[1:]):
+            co = collections.Counter(tuple(typed(v)) for _, v in records_of(by_gen.get(old, []))[0])
+            cn = collections.Counter(tuple(typed(v)) for _, v in records_of(by_gen.get(new, []))[0])
+            for rec, n in (cn - co).items():
+                exp[(name, old, new, "added", *rec)] += n
+            for rec, n in (co - cn).items():
+                exp[(name, old, new, "removed", *rec)] += n
+    got = collections.Counter(tuple(r) for r in jobs.reupload_diff(spark, folder).collect())
+    assert got == exp
