@@ -35,6 +35,36 @@ def running_sum(df: DataFrame, order_col: str, value_col: str, out_col: str,
     )
 
 
+_AGGS = {"sum": F.sum, "max": F.max, "min": F.min}
+
+
+def running_agg(df: DataFrame, order_cols: list[str], value_col: str, out_col: str, fn: str = "sum",
+                blocks: int | None = None) -> DataFrame:
+    """Add ``out_col``: ``fn`` (sum, max or min) of ``value_col`` over all rows up
+    to and including this one in ``order_cols`` order (a unique order), in
+    range-partitioned blocks as :func:`running_sum` does. Nulls are ignored."""
+    agg = _AGGS[fn]
+    spark = df.sparkSession
+    n = blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (
+        df.repartitionByRange(n, *order_cols)
+        .withColumn("_blk", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    totals = ranged.groupBy("_blk").agg(agg(value_col).alias("_blk_v"))
+    before = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_blk", agg("_blk_v").over(before).alias("_offset"))
+    inside = Window.partitionBy("_blk").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    local = agg(value_col).over(inside)
+    if fn == "sum":
+        combined = F.coalesce(F.col("_offset"), F.lit(0)) + F.coalesce(local, F.lit(0))
+    elif fn == "max":
+        combined = F.greatest(F.col("_offset"), local)
+    else:
+        combined = F.least(F.col("_offset"), local)
+    return ranged.join(F.broadcast(offsets), "_blk").withColumn(out_col, combined).drop("_blk", "_offset")
+
+
 def _buckets(df: DataFrame, order_col: str, buckets: int):
     lo, hi = df.agg(F.min(order_col), F.max(order_col)).first()
     if lo is None:

@@ -469,3 +469,10 @@ def reupload_diff(spark: SparkSession, folder: str) -> DataFrame:
     from landmerge.plans.feed import version_diffs
 
     return materialised(spark, "reupload_diff", lambda p: version_diffs(p.feed), folder=folder)
+
+
+def load_summary_after_each_arrival(spark: SparkSession, folder: str) -> DataFrame:
+    """The load summary of the table right after each arrival of the event log."""
+    from landmerge.plans.history import summary_after_each
+
+    return materialised(spark, "summary_after_each", summary_after_each, folder=folder)

@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landmerge.functions.running import lag_within, running_sum
+from landmerge.functions.running import lag_within, running_agg, running_sum
 from landmerge.plans.ingest import IngestPlan
 from landmerge.schema import DATA_COLUMNS, NON_KEY_DATA_COLUMNS, TARGET_COLUMNS
 
@@ -221,3 +221,133 @@ def with_feed_flag(final_dups: DataFrame, target: DataFrame) -> DataFrame:
     return final_dups.join(held, "order_id", "left").select(
         "order_id", "rows", "versions", F.col("_held").isNull().alias("from_feed")
     )
+
+
+_NEVER = 2**62  # an end time after every arrival: the rows are never rewritten
+
+
+def summary_after_each(plan: IngestPlan) -> DataFrame:
+    """The load summary of the table right after each arrival.
+
+    Every row version lives from the arrival that wrote it (or the start)
+    until its key's next write: starting rows until their key's first
+    accepted write, written rows until the key's next write. Sweeping those
+    lifetimes in arrival order gives, per arrival:
+
+    * ``total_rows``: the start count plus the running sum of inserts;
+    * ``files_loaded``: the running sum of source files appearing (their live
+      row count rising from 0) and disappearing (falling to 0);
+    * ``latest_load``: the latest arrival so far that wrote rows (load times
+      rise with ``seq``), or the greatest starting load time still alive;
+    * ``earliest_load``: the oldest arrival with a live row, found from the
+      disjoint spans in which each arrival is the oldest one alive, or the
+      least starting load time still alive.
+
+    All sweeps are range-partitioned running aggregates, and per-key steps
+    are spread over key and ``seq`` ranges, so no step runs in one task.
+    """
+    spark = plan.target.sparkSession
+    arrivals = plan.feed.decoded.select("seq")
+    w = plan.write_facts.select(
+        "seq", "order_id", "action", "rows",
+        F.col("row").getField("source_file").alias("src"),
+        F.col("row").getField("loaded_at").alias("la"),
+    )
+    nxt = lag_within(w.withColumn("_neg", -F.col("seq")), ["order_id"], "_neg", ["seq"], prefix="next_")
+    writes = nxt.select(
+        "seq", "action", "rows", "src", "la", F.coalesce("next_seq", F.lit(_NEVER)).alias("end")
+    )
+    first = plan.key_stats.select("order_id", "first_seq")
+    start_rows = plan.target.join(first, "order_id", "left").select(
+        F.col("source_file").alias("src"), F.col("loaded_at").alias("la"),
+        F.coalesce("first_seq", F.lit(_NEVER)).alias("end"),
+    )
+    t0 = arrivals.agg(F.min("seq")).first()[0]
+    t0 = (t0 or 0) - 1
+    start_count = plan.target.count()
+
+    # total_rows
+    inserted = writes.where(F.col("action") == "insert").groupBy("seq").agg(F.sum("rows").alias("ins"))
+    per_arrival = arrivals.join(inserted, "seq", "left").select("seq", F.coalesce("ins", F.lit(0)).alias("ins"))
+    totals = running_sum(per_arrival, "seq", "ins", "grown").select(
+        "seq", (F.lit(start_count) + F.col("grown")).cast("bigint").alias("total_rows")
+    )
+
+    # files_loaded
+    deltas = (
+        writes.where(F.col("src").isNotNull()).select("src", F.col("seq").alias("t"), F.col("rows").alias("d"))
+        .unionByName(writes.where(F.col("src").isNotNull() & (F.col("end") < _NEVER))
+                     .select("src", F.col("end").alias("t"), (-F.col("rows")).alias("d")))
+        .unionByName(start_rows.where(F.col("src").isNotNull()).select("src", F.lit(t0).alias("t"), F.lit(1).alias("d")))
+        .unionByName(start_rows.where(F.col("src").isNotNull() & (F.col("end") < _NEVER))
+                     .select("src", F.col("end").alias("t"), F.lit(-1).alias("d")))
+        .groupBy("src", "t").agg(F.sum("d").alias("d"))
+    )
+    g = running_agg(deltas, ["src", "t"], "d", "g", "sum")
+    base = g.groupBy("src").agg(F.min_by(F.col("g") - F.col("d"), "t").alias("base"))
+    live = g.join(base, "src").select("t", "d", (F.col("g") - F.col("base")).alias("after"))
+    flips = live.select(
+        "t",
+        (F.when((F.col("after") - F.col("d") == 0) & (F.col("after") > 0), 1)
+         .when((F.col("after") - F.col("d") > 0) & (F.col("after") == 0), -1)
+         .otherwise(0)).alias("flip"),
+    ).groupBy("t").agg(F.sum("flip").alias("flip"))
+    timeline = arrivals.select(F.col("seq").alias("t")).unionByName(spark.range(1).select(F.lit(t0).alias("t")))
+    files = running_sum(
+        timeline.join(flips, "t", "left").select("t", F.coalesce("flip", F.lit(0)).alias("flip")),
+        "t", "flip", "files_loaded",
+    ).select(F.col("t").alias("seq"), "files_loaded")
+
+    # latest_load and earliest_load from the feed
+    wrote = writes.groupBy("seq").agg(
+        F.max("la").alias("la"),
+        F.max("end").alias("end"),
+    )
+    latest_feed = running_agg(
+        arrivals.join(wrote.select("seq", "la"), "seq", "left"), ["seq"], "la", "latest_feed", "max"
+    ).select("seq", "latest_feed")
+    # A span starts once every earlier writing arrival's rows are gone.
+    prev_end = lag_within(wrote.withColumn("_k", F.lit(0)), ["_k"], "seq", [], prefix="p_")
+    pe = running_agg(
+        prev_end.join(wrote.select(F.col("seq").alias("p_seq"), F.col("end").alias("p_end")), "p_seq", "left")
+        .select("seq", "p_end"),
+        ["seq"], "p_end", "pe", "max",
+    )
+    valid = pe.join(wrote, "seq").select(
+        "seq", "la", "end", F.greatest(F.col("seq"), F.coalesce("pe", F.col("seq"))).alias("eff")
+    ).where(F.col("eff") < F.col("end"))
+    marks = valid.select(F.col("eff").alias("t"), F.lit(0).alias("kind"), F.col("seq").alias("s")).unionByName(
+        arrivals.select(F.col("seq").alias("t"), F.lit(1).alias("kind"), F.lit(None).cast("bigint").alias("s"))
+    )
+    owner = running_agg(marks, ["t", "kind"], "s", "owner", "max").where(F.col("kind") == 1)
+    earliest_feed = owner.join(
+        valid.select(F.col("seq").alias("owner"), F.col("la").alias("owner_la"), F.col("end").alias("owner_end")),
+        "owner", "left",
+    ).select(F.col("t").alias("seq"), F.when(F.col("t") < F.col("owner_end"), F.col("owner_la")).alias("earliest_feed"))
+
+    # starting rows still alive after t: suffix max and min over their end
+    ends = start_rows.where(F.col("la").isNotNull()).groupBy("end").agg(
+        F.max("la").alias("mx"), F.min("la").alias("mn")
+    )
+    suffix = ends.select((-F.col("end")).alias("o"), F.lit(0).alias("kind"), "mx", "mn").unionByName(
+        arrivals.select((-F.col("seq")).alias("o"), F.lit(1).alias("kind"),
+                        F.lit(None).cast("timestamp").alias("mx"), F.lit(None).cast("timestamp").alias("mn"))
+    )
+    # Order by -time with arrivals first at equal time, so an end at t does not count for t.
+    suffix = suffix.withColumn("kind", 1 - F.col("kind"))
+    smax = running_agg(suffix, ["o", "kind"], "mx", "co_max", "max")
+    smin = running_agg(suffix, ["o", "kind"], "mn", "co_min", "min")
+    co = smax.where(F.col("kind") == 0).select((-F.col("o")).alias("seq"), "co_max").join(
+        smin.where(F.col("kind") == 0).select((-F.col("o")).alias("seq"), "co_min"), "seq"
+    )
+
+    return (
+        totals.join(files, "seq").join(latest_feed, "seq").join(earliest_feed, "seq").join(co, "seq")
+        .select(
+            "seq",
+            "total_rows",
+            F.col("files_loaded").cast("bigint").alias("files_loaded"),
+            F.least("earliest_feed", "co_min").alias("earliest_load"),
+            F.greatest("latest_feed", "co_max").alias("latest_load"),
+        )
+    )

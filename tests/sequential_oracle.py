@@ -51,7 +51,15 @@ def typed(vals):
     return [vals[0], vals[1], q, p, d, vals[5], vals[6]]
 
 
-def simulate(arrivals, object_lines, current, policy="sql", upto=None, writes=None, sizes=None):
+def summary(table):
+    """(total_rows, files_loaded, earliest_load, latest_load) of a table."""
+    loads = [r[7] for r in table if r[7] is not None]
+    return (len(table), len({r[8] for r in table if r[8] is not None}),
+            min(loads) if loads else None, max(loads) if loads else None)
+
+
+def simulate(arrivals, object_lines, current, policy="sql", upto=None, writes=None, sizes=None,
+             summaries=None):
     """arrivals: [(seq, received_at, payload)], object_lines: [(gen, line_no, line)],
     current: list of 9-tuples. Returns (table rows, report dict seq -> tuple).
     ``writes`` (a list) receives (seq, action, old row, new row) per table row
@@ -65,6 +73,8 @@ def simulate(arrivals, object_lines, current, policy="sql", upto=None, writes=No
     for seq, received_at, payload in sorted(arrivals, key=lambda a: a[0]):
         if upto is not None and seq > upto:
             break
+        if summaries is not None:
+            summaries[seq] = None
         p = json.loads(payload)
         name, uri = p["name"], f"gs://{p['bucket']}/{p['name']}"
         r = route(name)
@@ -115,4 +125,12 @@ def simulate(arrivals, object_lines, current, policy="sql", upto=None, writes=No
         report[seq] = (uri, "loaded", len(good), 0, None)
         if sizes is not None:
             sizes[seq] = len(table)
+        if summaries is not None:
+            summaries[seq] = summary(table)
+    if summaries is not None:
+        last = summary(current)
+        for seq in sorted(summaries):
+            if summaries[seq] is None:
+                summaries[seq] = last
+            last = summaries[seq]
     return [tuple(r) for r in table], report

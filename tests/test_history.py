@@ -125,3 +125,17 @@ def test_reupload_diff(spark, folder):
                 exp[(name, old, new, "removed", *rec)] += n
     got = collections.Counter(tuple(r) for r in jobs.reupload_diff(spark, folder).collect())
     assert got == exp
+
+
+def test_summary_after_each_arrival(spark, folder):
+    import datetime as dt
+
+    a, lines, co = jobs.tables(spark, folder)
+    summaries = {}
+    simulate([(r.seq, r.received_at, r.payload) for r in a.collect()], [tuple(r) for r in lines.collect()],
+             [tuple(r) for r in co.collect()], summaries=summaries)
+    utc = lambda v: v.astimezone(dt.timezone.utc) if v is not None else None
+    got = {r.seq: (r.total_rows, r.files_loaded, utc(r.earliest_load), utc(r.latest_load))
+           for r in jobs.load_summary_after_each_arrival(spark, folder).collect()}
+    exp = {s: (v[0], v[1], utc(v[2]), utc(v[3])) for s, v in summaries.items()}
+    assert got == exp
