@@ -168,56 +168,59 @@ def arrival_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 # -- files: validation and staging -------------------------------------------
 def validate_files(spark: SparkSession, folder: str) -> DataFrame:
     """Per loadable arrival: records, bad records, verdict, first bad line."""
-    return feed_of(spark, folder).validation.select(
+    return materialised(spark, "validate_files", lambda p: p.feed.validation.select(
         "seq", "generation", "rows_read", "bad_rows", "valid", "first_bad_line"
-    )
+    ), folder=folder)
 
 
 def typed_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Good records of every loadable file, typed by position."""
-    return feed_of(spark, folder).typed_scan()
+    return materialised(spark, "typed_csv_scan", lambda p: p.feed.typed_scan(), folder=folder)
 
 
 def staged_source(spark: SparkSession, folder: str) -> DataFrame:
     """Stamped rows of every valid file, as they will enter the target."""
-    return feed_of(spark, folder).staged_source()
+    return materialised(spark, "staged_source", lambda p: p.feed.staged_source(), folder=folder)
 
 
 def quarantine_bad_records(spark: SparkSession, folder: str) -> DataFrame:
     """Bad records with the first check they fail, written apart from the target."""
-    run = new_run_dir(spark, "quarantine")
-    path = write_snapshot(feed_of(spark, folder).quarantine(), f"{run}/quarantine")
-    return spark.read.parquet(path)
+    return materialised(spark, "quarantine", lambda p: p.feed.quarantine(), folder=folder)
 
 
 def header_check(spark: SparkSession, folder: str) -> DataFrame:
     """What each loadable file's skipped first line was."""
-    return feed_of(spark, folder).header_check()
+    return materialised(spark, "header_check", lambda p: p.feed.header_check(), folder=folder)
 
 
 def duplicate_keys_in_files(spark: SparkSession, folder: str) -> DataFrame:
     """Keys repeated within one file, and whether the target already holds them."""
-    return feed_of(spark, folder).repeated_keys_in_files(read_table(spark, folder, "current_orders"))
+    return materialised(spark, "duplicate_keys_in_files", lambda p: p.feed.repeated_keys_in_files(p.target),
+                        folder=folder)
 
 
 def approx_feed_distinct_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Exact staged row count and estimated distinct keys across valid files."""
-    s = feed_of(spark, folder).staged_source()
-    return s.agg(
+    return materialised(spark, "approx_feed_distinct_keys", lambda p: p.feed.staged_source().agg(
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct("order_id", 0.01).alias("distinct_keys"),
-    )
+    ), folder=folder)
 
 
 def approx_records_per_file_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate quantiles of records per loadable file, and the exact maximum."""
-    v = feed_of(spark, folder).validation
     ps = [0.5, 0.9, 0.99, 0.999]
-    agg = v.agg(F.percentile_approx("rows_read", ps, 100_000).alias("q"), F.max("rows_read").alias("max_rows"))
-    return agg.select(
-        F.explode(F.arrays_zip(F.array(*[F.lit(p) for p in ps]).alias("p"), F.col("q").alias("rows_read"))).alias("z"),
-        "max_rows",
-    ).select(F.col("z.p").alias("p"), F.col("z.rows_read").cast("bigint").alias("rows_read"), "max_rows")
+
+    def build(plan):
+        v = plan.feed.validation
+        agg = v.agg(F.percentile_approx("rows_read", ps, 100_000).alias("q"), F.max("rows_read").alias("max_rows"))
+        return agg.select(
+            F.explode(F.arrays_zip(F.array(*[F.lit(p) for p in ps]).alias("p"), F.col("q").alias("rows_read")))
+            .alias("z"),
+            "max_rows",
+        ).select(F.col("z.p").alias("p"), F.col("z.rows_read").cast("bigint").alias("rows_read"), "max_rows")
+
+    return materialised(spark, "records_per_file_quantiles", build, folder=folder)
 
 
 # -- one file into the target -------------------------------------------------

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from landmerge.functions.names import ROUTE_LOAD
 from landmerge.schema import DATA_COLUMNS, EXPECTED_HEADER, TARGET_COLUMNS
-from landmerge.session import spread
 from landmerge.sources.lines import first_lines, lines_of, parse_lines
 
 
@@ -54,9 +53,13 @@ class Feed:
         )
 
     @cached_property
+    def _lines_and_count(self):
+        return lines_of(self.object_lines, self.loadable.select("generation"))
+
+    @property
     def lines(self) -> DataFrame:
         """Lines of the versions named by loadable arrivals."""
-        return lines_of(spread(self.object_lines), self.loadable.select("generation"))
+        return self._lines_and_count[0]
 
     # -- records ------------------------------------------------------------
     @cached_property
@@ -64,13 +67,19 @@ class Feed:
         """Every record of every loadable version, checked and typed.
 
         When a staging folder is given, the parsed records are written there
-        once and read back, which cuts the lineage and spares re-parsing.
+        once and read back, which cuts the lineage and spares re-parsing;
+        otherwise they are persisted until :meth:`release`.
         """
-        parsed = parse_lines(self.lines)
+        parsed = parse_lines(self.lines, self._lines_and_count[1])
         # Raw text is kept for bad records only, which the quarantine needs.
         parsed = parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
         if self.staging_dir is None:
-            return parsed
+            # Without a staging folder the records are persisted instead. Either
+            # way later filters (good records, bad records) read materialised
+            # rows: pushed through the parsing projections, a filter on the
+            # reason would repeat the field split for every field it inspects.
+            self._kept.append(parsed.persist())
+            return self._kept[-1]
         path = f"{self.staging_dir}/records"
         parsed.write.mode("overwrite").parquet(path)
         self._staged_paths.append(path)

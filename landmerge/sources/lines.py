@@ -13,9 +13,37 @@ from pyspark.sql import functions as F
 from landmerge.functions.csv_record import parse_records, strip_one_cr
 
 
-def lines_of(object_lines: DataFrame, generations: DataFrame) -> DataFrame:
-    """Lines of the versions listed in ``generations`` (one column)."""
-    return object_lines.join(generations.distinct(), "generation", "left_semi")
+# Version lists up to this many entries (8 bytes each) are broadcast; a
+# longer list is joined with a shuffle instead.
+BROADCAST_VERSIONS = 1_000_000
+# Lists up to this size are also pushed to the Parquet scan as an IN filter,
+# so row groups of other versions are skipped (a stream's micro-batch).
+PUSHDOWN_VERSIONS = 5_000
+
+
+def lines_of(object_lines: DataFrame, generations: DataFrame) -> tuple[DataFrame, int]:
+    """Lines of the versions listed in ``generations`` (one column), and the
+    number of versions listed.
+
+    The list's size is counted first. A list of bounded size is broadcast,
+    so the filter runs in the scan tasks and the parsing after it stays
+    spread over the input splits; a short list is also pushed to the scan.
+    """
+    from landmerge.session import spread
+
+    wanted = generations.distinct()
+    n = wanted.count()
+    return _filtered(object_lines, wanted, n, spread), n
+
+
+def _filtered(object_lines, wanted, n, spread):
+    lines = object_lines
+    if n <= PUSHDOWN_VERSIONS:
+        ids = [r[0] for r in wanted.collect()]
+        lines = lines.where(F.col("generation").isin(ids))
+    if n <= BROADCAST_VERSIONS:
+        return spread(lines).join(F.broadcast(wanted), "generation", "left_semi")
+    return spread(lines).join(wanted, "generation", "left_semi")
 
 
 def first_lines(lines: DataFrame) -> DataFrame:
@@ -26,18 +54,20 @@ def first_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, versions: int | None = None) -> DataFrame:
     """Every record of every version, checked and typed.
 
     Output: ``generation, line_no, line`` (without its trailing carriage
     return), ``reason`` (null for a good record) and the seven typed fields.
     The header is found with a per-version minimum, a map-side combined
     aggregate, and joined back, so one very large version does not gather in
-    one task.
+    one task; the per-version table is broadcast when ``versions``, the
+    number of versions, is known to be within the broadcast bound.
     """
     heads = lines.groupBy("generation").agg(F.min("line_no").alias("first_line_no"))
     body = (
-        lines.join(heads, "generation")
+        lines.join(F.broadcast(heads) if versions is not None and versions <= BROADCAST_VERSIONS else heads,
+                   "generation")
         .where(F.col("line_no") != F.col("first_line_no"))
         .select("generation", "line_no", strip_one_cr(F.col("line")).alias("line"))
         .where(F.col("line") != "")
