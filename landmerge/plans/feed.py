@@ -35,11 +35,9 @@ class Feed:
     def keep(self, df: DataFrame) -> DataFrame:
         """Persist an intermediate result read several times; released with the staging.
 
-        Only when staging is on: the persisted blocks are rebuilt from the
-        staged Parquet if an executor is lost.
+        Lost blocks are rebuilt from lineage (the staged records) if an
+        executor is lost.
         """
-        if self.staging_dir is None:
-            return df
         df = df.persist()
         self._kept.append(df)
         return df

@@ -42,6 +42,9 @@ POLICIES = ("sql", "last", "error")
 
 _ROW_FIELDS = NON_KEY_DATA_COLUMNS + ["loaded_at", "source_file"]
 
+# The fixpoint's state is checkpointed every this many rounds.
+_CUT_EVERY = 8
+
 
 @dataclass
 class IngestOptions:
@@ -95,28 +98,25 @@ class IngestPlan:
         return self._resolve_sql_rejections(valid, vk)
 
     def _resolve_sql_rejections(self, valid: DataFrame, vk: DataFrame) -> DataFrame:
+        keep = self._small
         repeated = vk.where(F.col("m") > 1).select("generation", "order_id")
-        at_risk = valid.join(repeated.select("generation").distinct(), "generation", "left_semi")
         # (arrival, repeated key) pairs: one per key a risky file repeats.
-        risky_keys = at_risk.join(repeated, "generation").select("seq", "order_id")
+        risky_keys = keep(valid.join(repeated, "generation").select("seq", "order_id"))
+        if risky_keys.isEmpty():
+            return valid.select("seq").limit(0)
         # A repeated key already in the starting table rejects the file outright.
-        in_target = risky_keys.join(self.target_key_counts, "order_id", "left_semi").select("seq")
+        in_target = risky_keys.join(self.target_key_counts, "order_id", "left_semi").select("seq").distinct()
         # Every valid arrival carrying a key that some risky file repeats.
-        watched = repeated.select("order_id").distinct()
-        occurrences = (
+        watched = risky_keys.select("order_id").distinct()
+        occurrences = keep(
             valid.join(vk.select("generation", "order_id").join(watched, "order_id", "left_semi"), "generation")
             .select("seq", "order_id")
         )
-        if at_risk.isEmpty():
-            return valid.select("seq").limit(0)
-        risky_keys = _materialise(risky_keys)
-        occurrences = _materialise(occurrences)
-        status = (
-            at_risk.select("seq")
-            .join(in_target.distinct().withColumn("rej", F.lit(True)), "seq", "left")
+        status = keep(
+            risky_keys.select("seq").distinct()
+            .join(in_target.withColumn("rej", F.lit(True)), "seq", "left")
             .select("seq", F.when(F.col("rej"), F.lit("rejected")).otherwise(F.lit("open")).alias("state"))
         )
-        status = _materialise(status)
         for rounds in range(self.options.max_rounds):
             if status.where(F.col("state") == "open").isEmpty():
                 self.resolution_rounds = rounds
@@ -143,18 +143,31 @@ class IngestPlan:
                     .alias("new_state"),
                 )
             )
-            status = _materialise(
+            status = keep(
                 status.join(verdict, "seq", "left").select(
                     "seq",
                     F.when(F.col("state") == "open", F.coalesce("new_state", F.lit("open")))
                     .otherwise(F.col("state"))
                     .alias("state"),
-                )
+                ),
+                cut=(rounds + 1) % _CUT_EVERY == 0,
             )
         else:
             raise RuntimeError("duplicate-key resolution did not settle")
         return status.where(F.col("state") == "rejected").select("seq")
 
+    def _small(self, df: DataFrame, cut: bool = False) -> DataFrame:
+        """Materialise a small intermediate of the fixpoint.
+
+        It is persisted (released with the feed); every few rounds the state
+        is checkpointed instead, so the plan does not grow with the rounds.
+        """
+        if cut:
+            return df.checkpoint(eager=True)
+        kept = self.feed.keep(df)
+        kept.count()
+        return kept
+
     @cached_property
     def accepted(self) -> DataFrame:
         """Arrivals whose file is merged: ``seq, generation, received_at, uri``."""
@@ -288,11 +301,6 @@ class IngestPlan:
         )
 
 
-def _materialise(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a small intermediate result with a reliable checkpoint."""
-    return df.checkpoint(eager=True)
-
-
 def apply_arrivals(feed: Feed, target: DataFrame, policy: str = "sql") -> IngestPlan:
     """Plan the application of all of ``feed``'s arrivals to ``target``."""
     return IngestPlan(feed, target, IngestOptions(policy=policy))
