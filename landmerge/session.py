@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 # for Parquet comes from compressed file bytes and can be far too small, so
 # estimate-based broadcast is off, and adaptive execution converts a join to
 # a broadcast once the shuffle output of one side has been measured below
-# its threshold. Skewed partitions of sort-merge joins are split.
+# its threshold. Skewed partitions of sort-merge joins are split, and plan
+# text is capped.
 JOB_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -19,6 +20,9 @@ JOB_CONF = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The plans join and union shared sub-plans many times; their full text,
+    # which Spark renders for every execution, can outgrow the driver heap.
+    "spark.sql.maxPlanStringLength": "100000",
 }
 
 
