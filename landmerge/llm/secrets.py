@@ -21,15 +21,14 @@ KINDS = ("assign", "access", "hex", "random")
 _ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
-_HEX = re.compile(r"[0-9a-f]+")
-_LONG_HEX = re.compile(r"[0-9a-f]{24,}")  # the runs that _HEX finds, without the short ones
+_HEX = re.compile(r"[0-9a-f]{24,}")
 _LONG_TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 _WORD = re.compile(r"[A-Za-z0-9+/_=-]{4,}")
 
-_ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
+ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 _CODE = np.full(128, 0, dtype=np.int64)
-_CODE[[ord(c) for c in _ALPHABET]] = np.arange(1, len(_ALPHABET) + 1)  # 0 stands for the start
-_STATES = len(_ALPHABET) + 1
+_CODE[[ord(c) for c in ALPHABET]] = np.arange(1, len(ALPHABET) + 1)  # 0 stands for the start
+_STATES = len(ALPHABET) + 1
 
 
 def base_spans(text: str) -> list[tuple[int, int, int]]:
@@ -39,7 +38,7 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
         found += [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if m.end() - m.start(2) >= 6]
     if "AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text) if m.end() - m.start() >= 20]
-    found += [(m.start(), 2, m.end()) for m in _LONG_HEX.finditer(text)]
+    found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
     return sorted(found)
 
 
@@ -52,14 +51,17 @@ def _counts(tokens: list[str]) -> np.ndarray:
     return out.reshape(_STATES, _STATES)
 
 
-def fit_log_ratio(random: list[str], ordinary: list[str], smoothing: float = 0.5) -> np.ndarray:
+def fit_log_ratio(random: list[str], ordinary: list[str], smoothing: float = 5.0) -> np.ndarray:
     """Log-likelihood ratio of each character pair, random over ordinary.
 
-    The pairs that neither sample holds are smoothed towards even odds.
+    After a character that a sample hardly has, the next one is expected as
+    often as it is in the whole sample; ``smoothing`` is the weight of that.
     """
     logs = []
     for tokens in (random, ordinary):
-        counts = _counts(tokens)[:, 1:] + smoothing
+        counts = _counts(tokens)[:, 1:]
+        overall = counts.sum(axis=0) + 0.5
+        counts += smoothing * overall / overall.sum()
         logs.append(np.log(counts / counts.sum(axis=1, keepdims=True)))
     ratio = np.zeros((_STATES, _STATES))
     ratio[:, 1:] = logs[0] - logs[1]
