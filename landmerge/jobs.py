@@ -8,6 +8,7 @@ state) write below the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import logging
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ from landmerge.sources.arrivals import decode_arrivals
 from landmerge.schema import TARGET_COLUMNS
 from landmerge.sources.tables import write_snapshot
 
+_log = logging.getLogger(__name__)
+
 BULK_EXPORT_NAME = "backfill/2025-02/full_order_export.csv"
 
 
@@ -67,15 +70,25 @@ def materialised(spark: SparkSession, job: str, build, **kw) -> DataFrame:
 
 
 # -- ingest ------------------------------------------------------------------
-def run_ingest(spark: SparkSession, folder: str, policy: str = "sql", arrivals=None, job="ingest") -> DataFrame:
-    """Apply the arrivals, write the new table state whole, and return it.
+def ingest_with_report(spark: SparkSession, folder: str, policy: str = "sql", arrivals=None,
+                       job="ingest") -> tuple[DataFrame, DataFrame, int]:
+    """Apply the arrivals and write the new table state whole, with its load report.
 
-    Parsed records are staged under a fresh run folder and released once the
-    table is written, on success and on failure.
+    Returns the table, the report (an outcome and reason per arrival) and the
+    table's row count. Parsed records are staged under a fresh run folder and
+    released once both are written, on success and on failure.
     """
     with staged_plan(spark, folder, job, policy, arrivals) as plan:
-        path = write_snapshot(plan.final_table(), f"{plan.run_dir}/orders")
-    return spark.read.parquet(path)
+        table = spark.read.parquet(write_snapshot(plan.final_table(), f"{plan.run_dir}/orders"))
+        report = spark.read.parquet(write_snapshot(plan.load_report(), f"{plan.run_dir}/load_report"))
+    rows = table.count()
+    _log.info("%s: the table has %d rows; outcomes are in %s/load_report", job, rows, plan.run_dir)
+    return table, report, rows
+
+
+def run_ingest(spark: SparkSession, folder: str, policy: str = "sql", arrivals=None, job="ingest") -> DataFrame:
+    """The table of :func:`ingest_with_report`."""
+    return ingest_with_report(spark, folder, policy, arrivals, job)[0]
 
 
 def ingest_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -444,26 +457,28 @@ def drop_namespace(spark: SparkSession, folder: str) -> DataFrame:
     """Set up a namespace holding the target, then tear it down with all its tables.
 
     Returns one row per step: the namespace, whether it existed, the tables
-    and rows it held, and whether it exists afterwards. Dropping an absent
+    and rows it held, and whether it or the table's files exist afterwards.
+    The table is managed, so its files go with it. Dropping an absent
     namespace is not an error.
     """
     from landmerge.schema import target_schema
-    from landmerge.sources.tables import create_table
+    from landmerge.sources.tables import create_table, path_exists
     from landmerge.sources.tables import drop_namespace as drop
 
     run = new_run_dir(spark, "namespace")
     ns = "landmerge_" + run.rsplit("-", 1)[-1]
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns} LOCATION '{run}/warehouse'")
-    create_table(spark, f"{ns}.orders", target_schema(), "Current orders, one row per order", f"{run}/orders")
+    create_table(spark, f"{ns}.orders", target_schema(), "Current orders, one row per order")
     _current(spark, folder).select(*TARGET_COLUMNS).write.mode("append").insertInto(f"{ns}.orders")
     steps = []
     for attempt in ("drop", "drop again"):
         tables_held = len(spark.catalog.listTables(ns)) if spark.catalog.databaseExists(ns) else 0
         rows = spark.table(f"{ns}.orders").count() if tables_held else 0
         existed = drop(spark, ns)
-        steps.append((attempt, ns, existed, tables_held, rows, spark.catalog.databaseExists(ns)))
+        steps.append((attempt, ns, existed, tables_held, rows, spark.catalog.databaseExists(ns),
+                      path_exists(spark, f"{run}/warehouse/orders")))
     schema = ("step string, namespace string, existed boolean, tables bigint, rows bigint, "
-              "exists_after boolean")
+              "exists_after boolean, files_after boolean")
     return spark.createDataFrame(steps, schema)
 
 
@@ -479,3 +494,16 @@ def load_summary_after_each_arrival(spark: SparkSession, folder: str) -> DataFra
     from landmerge.plans.history import summary_after_each
 
     return materialised(spark, "summary_after_each", summary_after_each, folder=folder)
+
+
+def region_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored region values with their trimmed, lower-case form and row count."""
+    counts = _current(spark, folder).groupBy("region").agg(F.count("*").alias("rows"))
+    return counts.select("region", F.lower(F.trim("region")).alias("norm_region"), "rows")
+
+
+def bulk_customer_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per loaded file, the share of records from the feed's most frequent customer."""
+    from landmerge.operators.outcomes import customer_share
+
+    return materialised(spark, "bulk_customer_share", customer_share, folder=folder)

@@ -44,3 +44,26 @@ def failures_by_prefix(report: DataFrame, decoded: DataFrame) -> DataFrame:
         _n("skipped").alias("skipped"),
         F.coalesce(F.sum("bad_rows"), F.lit(0)).cast("bigint").alias("bad_rows"),
     )
+
+
+def customer_share(plan) -> DataFrame:
+    """Per loaded arrival, how many of its records are from the dominant customer.
+
+    That is the lower-cased e-mail on the most records of all loaded arrivals,
+    the first by code point on a tie. Records are counted per version and
+    e-mail before arrivals are joined, so a large file is not gathered.
+    """
+    per_email = plan.feed.keep(
+        plan.feed.good.groupBy("generation", F.lower("customer_email").alias("email")).agg(F.count("*").alias("n")))
+    loaded = plan.accepted.select("seq", "generation", F.col("uri").alias("source_file"))
+    top = (
+        loaded.join(per_email.where("email is not null"), "generation").groupBy("email").agg(F.sum("n").alias("n"))
+        .orderBy(F.desc("n"), "email").limit(1).select("email").first()
+    )
+    customer = F.lit(top.email if top else None).cast("string")
+    per_file = per_email.groupBy("generation").agg(
+        F.sum("n").alias("rows_read"), F.sum(F.when(F.col("email") == customer, F.col("n"))).alias("customer_rows"))
+    rows, own = F.coalesce("rows_read", F.lit(0)), F.coalesce("customer_rows", F.lit(0))
+    return loaded.join(per_file, "generation", "left").select(
+        "seq", "source_file", customer.alias("customer_email"), rows.alias("rows_read"), own.alias("customer_rows"),
+        F.when(rows > 0, own / rows).alias("share"))

@@ -8,6 +8,7 @@ them several times, neither re-parse nor depend on a long lineage.
 
 from __future__ import annotations
 
+import logging
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,8 @@ from landmerge.functions.names import ROUTE_LOAD
 from landmerge.schema import DATA_COLUMNS, EXPECTED_HEADER, TARGET_COLUMNS
 from landmerge.sources.lines import first_lines, lines_of, parse_lines
 
+_log = logging.getLogger(__name__)
+
 
 class Feed:
     """Arrivals plus the content of the object versions they name.
@@ -207,7 +210,10 @@ class Feed:
         )
 
     def release(self) -> None:
-        """Drop staged records written by this feed, on success or failure."""
+        """Drop staged records written by this feed, on success or failure.
+
+        A delete that fails is logged: it must not hide the load's own outcome.
+        """
         for df in self._kept:
             df.unpersist()
         self._kept.clear()
@@ -217,8 +223,11 @@ class Feed:
         jvm = spark.sparkContext._jvm
         conf = spark.sparkContext._jsc.hadoopConfiguration()
         for p in self._staged_paths:
-            path = jvm.org.apache.hadoop.fs.Path(p)
-            path.getFileSystem(conf).delete(path, True)
+            try:
+                path = jvm.org.apache.hadoop.fs.Path(p)
+                path.getFileSystem(conf).delete(path, True)
+            except Exception:
+                _log.warning("could not delete staged records at %s", p, exc_info=True)
         self._staged_paths.clear()
 
 

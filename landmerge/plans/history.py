@@ -179,7 +179,9 @@ class History:
             .groupBy("source_file")
             .agg(F.count(F.lit(1)).alias("rows_before"))
         )
-        loads = self.plan.accepted.groupBy(F.col("uri").alias("source_file")).agg(
+        # A loaded file without records wrote nothing.
+        wrote = self.plan.accepted.join(self.plan.writes.select("seq").distinct(), "seq", "left_semi")
+        loads = wrote.groupBy(F.col("uri").alias("source_file")).agg(
             F.count(F.lit(1)).alias("loads")
         )
         carried = final.select("source_file").where(F.col("source_file").isNotNull()).distinct()

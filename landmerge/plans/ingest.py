@@ -59,7 +59,6 @@ class IngestOptions:
     """
 
     policy: str = "sql"
-    max_rounds: int = 1000
 
     def __post_init__(self):
         if self.policy not in POLICIES:
@@ -117,10 +116,9 @@ class IngestPlan:
             .join(in_target.withColumn("rej", F.lit(True)), "seq", "left")
             .select("seq", F.when(F.col("rej"), F.lit("rejected")).otherwise(F.lit("open")).alias("state"))
         )
-        for rounds in range(self.options.max_rounds):
-            if status.where(F.col("state") == "open").isEmpty():
-                self.resolution_rounds = rounds
-                break
+        rounds = 0
+        # Each round settles at least the earliest open file, so the loop ends.
+        while not status.where(F.col("state") == "open").isEmpty():
             occ = occurrences.join(status, "seq", "left").select(
                 "seq", "order_id", F.coalesce("state", F.lit("accepted")).alias("state")
             )
@@ -152,8 +150,8 @@ class IngestPlan:
                 ),
                 cut=(rounds + 1) % _CUT_EVERY == 0,
             )
-        else:
-            raise RuntimeError("duplicate-key resolution did not settle")
+            rounds += 1
+        self.resolution_rounds = rounds
         return status.where(F.col("state") == "rejected").select("seq")
 
     def _small(self, df: DataFrame, cut: bool = False) -> DataFrame:
@@ -262,8 +260,9 @@ class IngestPlan:
         copies = new_keys.where(~((F.col("n_writes") == 1) & (F.col("m_first") > 1)))
         copied = copies.select(
             "order_id",
-            F.explode(F.array_repeat(F.col("last_row"), F.col("m_first").cast("int"))).alias("r"),
-        ).select("order_id", *[F.col("r").getField(c).alias(c) for c in _ROW_FIELDS])
+            F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("m_first"))).alias("copy"),
+            "last_row",
+        ).select("order_id", *[F.col("last_row").getField(c).alias(c) for c in _ROW_FIELDS])
         return (
             kept_or_updated.select(*TARGET_COLUMNS)
             .unionByName(inserted_all)

@@ -16,13 +16,13 @@ KEY = "order_id"
 
 # Columns of an input file, bound by position, with their types and descriptions.
 _DATA_FIELDS = [
-    ("order_id", StringType(), "Unique order identifier; the merge key"),
-    ("product_name", StringType(), "Name of the product ordered"),
-    ("quantity", LongType(), "Number of units ordered"),
-    ("unit_price", DoubleType(), "Price per unit"),
-    ("order_date", DateType(), "Date the order was placed"),
-    ("customer_email", StringType(), "Customer e-mail address"),
-    ("region", StringType(), "Sales region"),
+    ("order_id", StringType(), "Which rows a file replaces; never empty in a loaded file, compared exactly"),
+    ("product_name", StringType(), "Free text of any length; null where the field is empty"),
+    ("quantity", LongType(), "64-bit integer; zero and negative values are kept"),
+    ("unit_price", DoubleType(), "Decimal number as a double; null where the field is empty"),
+    ("order_date", DateType(), "Calendar date yyyy-M-d; may be older than the one it replaces"),
+    ("customer_email", StringType(), "As the sender wrote it; case and spaces are kept"),
+    ("region", StringType(), "As the sender wrote it; not limited to known values"),
 ]
 
 # Columns the loader adds to every row it writes.

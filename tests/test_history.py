@@ -84,7 +84,7 @@ def test_surviving_and_superseded(spark, folder):
     assert got == {s: (written[s], owed[s]) for s in loaded}
     carried = {r[8] for r in table}
     before = collections.Counter(r[8] for r in current if r[8] is not None)
-    loads = collections.Counter(report[s][0] for s in loaded)
+    loads = collections.Counter(report[s][0] for s in loaded if written[s])
     exp = {f: (before[f], loads[f]) for f in set(before) | set(loads) if f not in carried}
     got = {r.source_file: (r.rows_before, r.loads) for r in jobs.superseded_files(spark, folder).collect()}
     assert got == exp
