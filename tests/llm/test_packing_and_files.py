@@ -11,7 +11,7 @@ from landmerge.llm.tokens import WordCachingEncoder
 
 # Texts made up for these tests: odd spacing, other scripts, special-token look-alikes.
 ODD_TEXTS = ["", " ", "  a b", "a  b", "a\n\nb c", "a \n b", "don't we'll", "a\tb c ", "é é ß", "1 23 4.5", "ΑΣ ΣΑ x",
-             "<|endoftext|> a b<|endoftext|>c", "x" * 5000, "word " * 3000]
+             "<|endoftext|> a b<|endoftext|>c", "a\x1cb c", "new\0word \0 and\0. others", "e \u0301a b", "x" * 5000, "word " * 3000]
 DOCS = "doc_id bigint, text string, length string, pieces int"
 
 
