@@ -195,7 +195,7 @@ def read_token_files(manifest: DataFrame, folder: str) -> DataFrame:
 
     ``start`` counts the ids of all documents before it, ``n_tokens`` its own
     with the end id; ``ids_crc32`` is the CRC-32 of its ids as little-endian
-    32-bit integers.
+    32-bit integers. ``manifest`` must be a written table.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,6 +211,6 @@ def read_token_files(manifest: DataFrame, folder: str) -> DataFrame:
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)  # one row a shard
     return (
         manifest.withColumn("start", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
-        .repartition(F.col("shard"))
+        .repartition(max(1, manifest.count()))  # a task a shard: by a given number, as few rows would be put together
         .mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
     )
