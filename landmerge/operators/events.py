@@ -50,13 +50,13 @@ def stale_generation_arrivals(decoded: DataFrame) -> DataFrame:
 
 
 def missed_objects(decoded: DataFrame, object_lines: DataFrame) -> DataFrame:
-    """Versions with content that no arrival names: ``generation, n_lines``."""
+    """Versions with content that no arrival names: ``generation, n_lines``.
+
+    Lines are counted before the join, so a row per version is shuffled and not one per line.
+    """
     named = decoded.select("generation").where(F.col("generation").isNotNull()).distinct()
-    return (
-        object_lines.join(named, "generation", "left_anti")
-        .groupBy("generation")
-        .agg(F.count(F.lit(1)).alias("n_lines"))
-    )
+    counted = object_lines.groupBy("generation").agg(F.count(F.lit(1)).alias("n_lines"))
+    return counted.join(named, "generation", "left_anti")
 
 
 def lag_micros(decoded: DataFrame):

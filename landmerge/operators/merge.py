@@ -9,6 +9,9 @@ has none, so the merge is the union of three join branches:
 * inserted: source rows whose key the target lacks, repeats included;
 * untouched: target rows whose key the source does not carry.
 
+The merged table takes updated and untouched rows from one left join, so the
+target's rows are shuffled once; only its keys are read again, for the inserts.
+
 Keys compare exactly, with no trimming or case folding.
 """
 
@@ -27,9 +30,10 @@ class MergeBranches:
     updated: DataFrame
     inserted: DataFrame
     untouched: DataFrame
+    kept: DataFrame  # updated and untouched rows together
 
     def result(self) -> DataFrame:
-        return self.updated.unionByName(self.inserted).unionByName(self.untouched)
+        return self.kept.unionByName(self.inserted)
 
 
 class DuplicateKeyError(ValueError):
@@ -48,7 +52,12 @@ def merge_branches(target: DataFrame, source: DataFrame, key: str = KEY) -> Merg
     updated = t.select(key).join(s, key, "inner").select(*TARGET_COLUMNS)
     inserted = s.join(t.select(key).distinct(), key, "left_anti").select(*TARGET_COLUMNS)
     untouched = t.join(src_keys, key, "left_anti").select(*TARGET_COLUMNS)
-    return MergeBranches(updated, inserted, untouched)
+    others = [c for c in TARGET_COLUMNS if c != key]
+    merged = t.join(s.select(key, F.struct(*others).alias("new")), key, "left")
+    kept = merged.select(
+        key, *[F.when(F.col("new").isNotNull(), F.col("new").getField(c)).otherwise(F.col(c)).alias(c) for c in others]
+    ).select(*TARGET_COLUMNS)
+    return MergeBranches(updated, inserted, untouched, kept)
 
 
 def repeated_matching_keys(target: DataFrame, source: DataFrame, key: str = KEY) -> DataFrame:

@@ -16,9 +16,6 @@ from landmerge.functions.csv_record import parse_records, strip_one_cr
 # Version lists up to this many entries (8 bytes each) are broadcast; a
 # longer list is joined with a shuffle instead.
 BROADCAST_VERSIONS = 1_000_000
-# Lists up to this size are also pushed to the Parquet scan as an IN filter,
-# so row groups of other versions are skipped (a stream's micro-batch).
-PUSHDOWN_VERSIONS = 5_000
 
 
 def lines_of(object_lines: DataFrame, generations: DataFrame) -> tuple[DataFrame, int]:
@@ -27,23 +24,16 @@ def lines_of(object_lines: DataFrame, generations: DataFrame) -> tuple[DataFrame
 
     The list's size is counted first. A list of bounded size is broadcast,
     so the filter runs in the scan tasks and the parsing after it stays
-    spread over the input splits; a short list is also pushed to the scan.
+    spread over the input splits. Its least and greatest version are pushed to
+    the scan, which skips row groups outside that range.
     """
     from landmerge.session import spread
 
     wanted = generations.distinct()
-    n = wanted.count()
-    return _filtered(object_lines, wanted, n, spread), n
-
-
-def _filtered(object_lines, wanted, n, spread):
-    lines = object_lines
-    if n <= PUSHDOWN_VERSIONS:
-        ids = [r[0] for r in wanted.collect()]
-        lines = lines.where(F.col("generation").isin(ids))
-    if n <= BROADCAST_VERSIONS:
-        return spread(lines).join(F.broadcast(wanted), "generation", "left_semi")
-    return spread(lines).join(wanted, "generation", "left_semi")
+    version = wanted.columns[0]
+    n, least, greatest = wanted.agg(F.count(F.lit(1)), F.min(version), F.max(version)).first()
+    lines = spread(object_lines.where(F.col("generation").between(least, greatest)))
+    return lines.join(F.broadcast(wanted) if n <= BROADCAST_VERSIONS else wanted, "generation", "left_semi"), n
 
 
 def first_lines(lines: DataFrame) -> DataFrame:
