@@ -2,11 +2,11 @@
 
 Latent semantic retrieval. Documents are cut into passages, weighted by TF-IDF
 over the benchmark's vocabulary, and a randomised singular value decomposition
-over all passages finds the subspace where they differ most. Windows of every
-document whose projection points the same way as a benchmark item's are
-candidates. A candidate counts when enough of the item's words stand there in
-order (longest common subsequence); unless nearly all do, the item's answer must
-stand there too.
+over all passages finds the subspace where they differ most. Windows that hold
+enough of an item's rarer words, and whose projection points the same way as the
+item's, are candidates. A candidate counts when enough of the item's words stand
+there in order (longest common subsequence); unless nearly all do, the item's
+answer must stand there too.
 
 Documents are read as text once. What later steps need, the places of
 vocabulary words, is written in between.
@@ -14,6 +14,7 @@ vocabulary words, is written in between.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -29,7 +30,7 @@ from landmerge.llm.scratch import Scratch
 
 _WORD = re.compile(r"\w+")
 _SENTENCE_END = re.compile(r"[.!?]+\s*")
-_TERMS_AT_ONCE = 100_000
+_TERMS_AT_ONCE = 4_000
 
 
 def words_of(text: str | None) -> list[str]:
@@ -88,11 +89,11 @@ def _places(docs: DataFrame, vocabulary: dict[str, int]) -> DataFrame:
         scan, "doc_id bigint, words binary")
 
 
-def _weights(places: DataFrame, size: int, most_common: float) -> np.ndarray:
-    """Inverse document frequency of each vocabulary word over all documents.
+def _weights(places: DataFrame, size: int) -> np.ndarray:
+    """Smoothed inverse document frequency of each vocabulary word over all documents.
 
-    Words in more than the share ``most_common`` of documents tell nothing and
-    weigh 0, as does number 0, any other word.
+    It is above 0 however many documents hold the word, so an item that is itself
+    in most of them keeps its direction. Number 0, any other word, weighs 0.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,20 +105,18 @@ def _weights(places: DataFrame, size: int, most_common: float) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(found[at])], ["word", "docs"])
 
     docs = places.count()
-    weights = np.zeros(size + 1)
+    weights = np.full(size + 1, np.log(2 + docs))
+    weights[0] = 0
     for word, n in places.select("words").mapInArrow(count, "word bigint, docs bigint").groupBy("word").agg(F.sum("docs")).collect():
-        if word and n <= max(most_common * docs, 1):
-            weights[word] = np.log((1 + docs) / n)
+        if word:
+            weights[word] = np.log(1 + docs / n)
     return weights
 
 
-def _sums(rows: np.ndarray, of: np.ndarray, size: int) -> np.ndarray:
-    """Row sums by group; ``of`` ascends."""
-    out = np.zeros((size, rows.shape[1]))
-    if len(of):
-        starts = np.flatnonzero(np.r_[True, of[1:] != of[:-1]])
-        out[of[starts]] = np.add.reduceat(rows, starts, axis=0)
-    return out
+def _add_sums(out: np.ndarray, rows: np.ndarray, of: np.ndarray) -> None:
+    """Add to each row of ``out`` the sum of its group; ``of`` ascends."""
+    starts = np.flatnonzero(np.r_[True, of[1:] != of[:-1]])
+    out[of[starts]] += np.add.reduceat(rows, starts, axis=0)
 
 
 def latent_space(places: DataFrame, weights: np.ndarray, passage_words: int = 32, dimensions: int = 64,
@@ -133,17 +132,19 @@ def latent_space(places: DataFrame, weights: np.ndarray, passage_words: int = 32
     """
     dimensions = min(dimensions, len(weights))
     random = np.random.default_rng(seed).standard_normal((len(weights), dimensions)) * weights[:, None]
+    random = random.astype(np.float32)
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros_like(random)
+        total = np.zeros(random.shape)
         waiting: list[tuple[np.ndarray, np.ndarray]] = []
         held = passages = 0
 
         def add() -> None:
             word, passage = (np.concatenate(c) for c in zip(*waiting))
-            projected = _sums(random[word], passage, int(passage[-1]) + 1)
+            projected = np.zeros((int(passage[-1]) + 1, dimensions), dtype=np.float32)
+            _add_sums(projected, random.take(word, axis=0), passage)
             order = np.argsort(word, kind="stable")
-            total[:] += _sums(projected[passage[order]], word[order], len(weights))
+            _add_sums(total, projected.take(passage[order], axis=0), word[order])
 
         for batch in batches:
             for words in batch.column(0):
@@ -165,84 +166,110 @@ def latent_space(places: DataFrame, weights: np.ndarray, passage_words: int = 32
     columns = [f"c{i}" for i in range(dimensions)]
     schema = "word bigint, " + ", ".join(f"{c} double" for c in columns)
     sums = places.select("words").mapInArrow(multiply, schema).groupBy("word").agg(*[F.sum(c).alias(c) for c in columns])
-    sketch = np.zeros_like(random)
+    sketch = np.zeros(random.shape)
     for row in sums.collect():
         sketch[row[0]] = row[1:]
     return np.linalg.qr(sketch * weights[:, None])[0]
 
 
+class _RareWords:
+    """Where a document may hold enough of an item's words, found by the rarer ones.
+
+    Of an item's n words, c must be in common. Leaving out the n - m most frequent,
+    c - (n - m) of the m others must still stand in the passage. Looking for these
+    misses no passage that has c in common, and few clean ones have them.
+    """
+
+    def __init__(self, items: Items, weights: np.ndarray, least_common: float):
+        self.sizes, self.least = np.ones((2, len(items.ids)), dtype=np.int64)
+        owners: list[list[int]] = [[] for _ in weights]
+        for i, words in enumerate(items.words):
+            if not words:
+                continue
+            step = max(8, (1 << len(words).bit_length()) // 8)
+            self.sizes[i] = -(-len(words) // step) * step  # a window is at most a little longer than its item
+            common = max(1, math.ceil(least_common * len(words) - 1e-9))
+            self.least[i] = min(common, max(1, len(words) // 5))
+            rare = sorted(words, key=lambda w: -weights[w])[:len(words) - common + int(self.least[i])]
+            for w in set(rare):
+                owners[w].append(i)
+        self.many = np.array([len(o) for o in owners])
+        self.first = np.cumsum(self.many) - self.many
+        self.owners = np.array([i for o in owners for i in o], dtype=np.min_scalar_type(len(items.ids)))
+
+    def windows(self, word: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+        """Items the document may hold, each with the size and the starts of its windows."""
+        at = np.flatnonzero(self.many[word])
+        many = self.many[word[at]]
+        place = np.repeat(at, many)
+        item = self.owners[np.arange(len(place)) + np.repeat(self.first[word[at]] - np.cumsum(many) + many, many)]
+        order = np.argsort(item, kind="stable")
+        item, place = item[order], place[order]
+        last = np.arange(len(item)) + self.least[item] - 1
+        begin = np.flatnonzero(last < len(item))
+        last = last[begin]
+        near = (item[last] == item[begin]) & (place[last] - place[begin] < 2 * self.sizes[item[begin]])
+        for i in np.unique(item[begin[near]]).tolist():
+            own = place[slice(*np.searchsorted(item, np.array([i, i + 1])))]
+            size = int(self.sizes[i])
+            start = np.arange(0, max(1, len(word) - size // 2), size // 4)
+            held = np.searchsorted(own, start + size + size // 4) - np.searchsorted(own, start - size // 4)
+            yield i, size, start[held >= self.least[i]]
+
+
 def _search(items: Items, weights: np.ndarray, basis: np.ndarray, least_cosine: float, least_part: float,
             least_common: float, verbatim: float, least_answer: float):
     latent = (basis * weights[:, None]).astype(np.float32)
-    by_size: dict[int, list[int]] = defaultdict(list)
     target = np.array([latent[w].sum(axis=0) if w else np.zeros(latent.shape[1]) for w in items.words], dtype=np.float32)
     norm = np.linalg.norm(target, axis=1)
-    weight = np.array([weights[w].sum() if w else 0.0 for w in items.words])
-    present = np.zeros(len(weights), dtype=bool)
-    for i, words in enumerate(items.words):
-        if norm[i] > 0:
-            step = max(8, (1 << len(words).bit_length()) // 8)
-            by_size[-(-len(words) // step) * step].append(i)  # a window is at most a little longer than its items
     target /= np.maximum(norm, 1e-30)[:, None]
+    present = np.zeros(len(weights), dtype=bool)
+    rare_words = _RareWords(items, weights, least_common)
 
     def matches(word: np.ndarray) -> list[tuple[int, float, float, bool]]:
-        at = np.flatnonzero(weights[word])
-        if not len(at):
-            return []
-        weighed = np.r_[0, np.cumsum(weights[word[at]])]
-        sums = np.zeros((len(at) + 1, latent.shape[1]), dtype=np.float32)
-        sums[1:] = np.cumsum(latent[word[at]], axis=0, dtype=np.float64)
-        found: dict[int, tuple[float, float, bool]] = {}
-        for size, own in by_size.items():
-            start = np.arange(0, max(1, len(word) - size // 2), size // 4)
-            first, last = np.searchsorted(at, start), np.searchsorted(at, start + size)
-            some = weighed[last] - weighed[first] >= least_common * weight[own].min()
-            if not some.any():
-                continue
-            start, first, last = start[some], first[some], last[some]
-            window = sums[last] - sums[first]
-            length = np.linalg.norm(window, axis=1)
-            along = window @ target[own].T
-            cosine = along / np.maximum(length, 1e-30)[:, None]
-            near = np.argwhere((cosine >= least_cosine) & (along >= least_part * norm[own]))
-            for w, i in near[np.argsort(-cosine[near[:, 0], near[:, 1]], kind="stable")].tolist():
-                item = own[i]
-                words = items.words[item]
-                passage = word[max(0, start[w] - size // 4):start[w] + size + size // 4]
+        found = []
+        for i, size, starts in rare_words.windows(word):
+            words, answer = items.words[i], items.answers[i]
+            near = []
+            for start in starts.tolist():
+                passage = word[max(0, start - size // 4):start + size + size // 4]
                 passage = passage[passage > 0]
-                if item in found:
-                    continue
                 present[passage] = True
                 most = present[words].sum()  # no more words than these can be in common
                 present[passage] = False
                 if most < least_common * len(words):
                     continue
+                window = latent[word[start:start + size]].sum(axis=0)
+                along = float(window @ target[i])
+                cosine = along / max(float(np.linalg.norm(window)), 1e-30)
+                if cosine >= least_cosine and along >= least_part * norm[i]:
+                    near.append((-cosine, start, passage))
+            for cosine, _, passage in sorted(near, key=lambda n: n[:2]):
                 common = common_words(words, passage) / len(words)
                 if common < least_common:
                     continue
-                answer = items.answers[item]
                 answered = common_words(answer, passage) >= least_answer * len(answer)
                 if answered or common >= verbatim:
-                    found[item] = (float(cosine[w, i]), common, answered)
-        return [(items.ids[i], *found[i]) for i in sorted(found)]
+                    found.append((items.ids[i], -cosine, common, answered))
+                    break
+        return found
 
     return matches
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, least_cosine: float = 0.5, least_part: float = 0.5,
-                       least_common: float = 0.6, verbatim: float = 0.85, least_answer: float = 0.8, most_common: float = 0.1,
+                       least_common: float = 0.6, verbatim: float = 0.85, least_answer: float = 0.8,
                        items_at_once: int = 2000) -> DataFrame:
     """Documents that hold benchmark items: one row per document and item.
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id``,
     ``text`` and, where items have one, ``answer``. Returns ``doc_id``,
     ``item_id``, ``cosine``, ``common`` (share of the item's words found in order)
-    and ``answered``. Null and empty texts match nothing, nor do items made of
-    words that are in more than ``most_common`` of all documents. A candidate's
-    projection has a cosine of at least ``least_cosine`` with the item's and
-    reaches ``least_part`` of its length along it; the words there weigh at least
-    ``least_common`` of the item's. The benchmark is taken ``items_at_once`` items
-    at a time, each block against all documents.
+    and ``answered``. Null and empty texts match nothing. How many documents hold
+    an item does not matter. A candidate's projection has a cosine of at least
+    ``least_cosine`` with the item's and reaches ``least_part`` of its length along
+    it; at least ``least_common`` of the item's words are there. The benchmark is
+    taken ``items_at_once`` items at a time, each block against all documents.
     """
     spark = docs.sparkSession
     scratch = Scratch(spark, "contamination")
@@ -255,7 +282,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, least_cosine: floa
     while block := [(i, t, a or last_sentence(t)) for i, t, a in islice(rows, items_at_once)]:
         items = Items.of(block)
         places = scratch.save(_places(docs, items.vocabulary), f"places{number}")
-        weights = _weights(places, len(items.vocabulary), most_common)
+        weights = _weights(places, len(items.vocabulary))
         basis = latent_space(places, weights)
         matches = _search(items, weights, basis, least_cosine, least_part, least_common, verbatim, least_answer)
 
