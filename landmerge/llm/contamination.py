@@ -3,10 +3,11 @@
 Latent semantic retrieval. Documents are cut into passages, weighted by TF-IDF
 over the benchmark's vocabulary, and a randomised singular value decomposition
 over all passages finds the subspace where they differ most. Windows that hold
-enough of an item's rarer words, and whose projection points the same way as the
-item's, are candidates. A candidate counts when enough of the item's words stand
-there in order (longest common subsequence); unless nearly all do, the item's
-answer must stand there too.
+enough of an item's words are candidates, and those whose projection points most
+nearly the same way as the item's are read first. A candidate counts when enough
+of the item's words stand there in order (longest common subsequence); unless
+nearly all do, the item's answer must stand there too. The projection only ranks:
+a copy between passages that fill the subspace can point elsewhere.
 
 Documents are read as text once. What later steps need, the places of
 vocabulary words, is written in between.
@@ -217,12 +218,11 @@ class _RareWords:
             yield i, size, start[held >= self.least[i]]
 
 
-def _search(items: Items, weights: np.ndarray, basis: np.ndarray, least_cosine: float, least_part: float,
-            least_common: float, verbatim: float, least_answer: float):
+def _search(items: Items, weights: np.ndarray, basis: np.ndarray, least_common: float, verbatim: float,
+            least_answer: float):
     latent = (basis * weights[:, None]).astype(np.float32)
     target = np.array([latent[w].sum(axis=0) if w else np.zeros(latent.shape[1]) for w in items.words], dtype=np.float32)
-    norm = np.linalg.norm(target, axis=1)
-    target /= np.maximum(norm, 1e-30)[:, None]
+    target /= np.maximum(np.linalg.norm(target, axis=1), 1e-30)[:, None]
     present = np.zeros(len(weights), dtype=bool)
     rare_words = _RareWords(items, weights, least_common)
 
@@ -230,7 +230,7 @@ def _search(items: Items, weights: np.ndarray, basis: np.ndarray, least_cosine:
         found = []
         for i, size, starts in rare_words.windows(word):
             words, answer = items.words[i], items.answers[i]
-            near = []
+            candidates = []
             for start in starts.tolist():
                 passage = word[max(0, start - size // 4):start + size + size // 4]
                 passage = passage[passage > 0]
@@ -240,36 +240,32 @@ def _search(items: Items, weights: np.ndarray, basis: np.ndarray, least_cosine:
                 if most < least_common * len(words):
                     continue
                 window = latent[word[start:start + size]].sum(axis=0)
-                along = float(window @ target[i])
-                cosine = along / max(float(np.linalg.norm(window)), 1e-30)
-                if cosine >= least_cosine and along >= least_part * norm[i]:
-                    near.append((-cosine, start, passage))
-            for cosine, _, passage in sorted(near, key=lambda n: n[:2]):
+                cosine = float(window @ target[i]) / max(float(np.linalg.norm(window)), 1e-30)
+                candidates.append((cosine, passage))
+            for cosine, passage in sorted(candidates, key=lambda c: -c[0]):
                 common = common_words(words, passage) / len(words)
                 if common < least_common:
                     continue
                 answered = common_words(answer, passage) >= least_answer * len(answer)
                 if answered or common >= verbatim:
-                    found.append((items.ids[i], -cosine, common, answered))
+                    found.append((items.ids[i], cosine, common, answered))
                     break
         return found
 
     return matches
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, least_cosine: float = 0.5, least_part: float = 0.5,
-                       least_common: float = 0.6, verbatim: float = 0.85, least_answer: float = 0.8,
-                       items_at_once: int = 2000) -> DataFrame:
+def find_contamination(docs: DataFrame, benchmark: DataFrame, least_common: float = 0.6, verbatim: float = 0.85,
+                       least_answer: float = 0.8, items_at_once: int = 2000) -> DataFrame:
     """Documents that hold benchmark items: one row per document and item.
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id``,
     ``text`` and, where items have one, ``answer``. Returns ``doc_id``,
-    ``item_id``, ``cosine``, ``common`` (share of the item's words found in order)
+    ``item_id``, ``cosine`` (in the latent space), ``common`` (share of the item's words found in order)
     and ``answered``. Null and empty texts match nothing. How many documents hold
-    an item does not matter. A candidate's projection has a cosine of at least
-    ``least_cosine`` with the item's and reaches ``least_part`` of its length along
-    it; at least ``least_common`` of the item's words are there. The benchmark is
-    taken ``items_at_once`` items at a time, each block against all documents.
+    an item does not matter. At least ``least_common`` of the item's words must be
+    there in order. The benchmark is taken ``items_at_once`` items at a time, each
+    block against all documents.
     """
     spark = docs.sparkSession
     scratch = Scratch(spark, "contamination")
@@ -284,7 +280,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, least_cosine: floa
         places = scratch.save(_places(docs, items.vocabulary), f"places{number}")
         weights = _weights(places, len(items.vocabulary))
         basis = latent_space(places, weights)
-        matches = _search(items, weights, basis, least_cosine, least_part, least_common, verbatim, least_answer)
+        matches = _search(items, weights, basis, least_common, verbatim, least_answer)
 
         def scan(batches: Iterator[pa.RecordBatch], matches=matches) -> Iterator[pa.RecordBatch]:
             for batch in batches:
