@@ -6,8 +6,9 @@ over all passages finds the subspace where they differ most. Windows that hold
 enough of an item's words are candidates, and those whose projection points most
 nearly the same way as the item's are read first. A candidate counts when enough
 of the item's words stand there in order (longest common subsequence); unless
-nearly all do, the item's answer must stand there too. The projection only ranks:
-a copy between passages that fill the subspace can point elsewhere.
+nearly all do, the item's answer, if it has one, must stand there too. The
+projection only ranks: a copy between passages that fill the subspace can point
+elsewhere.
 
 Documents are read as text once. What later steps need, the places of
 vocabulary words, is written in between.
@@ -38,9 +39,15 @@ def words_of(text: str | None) -> list[str]:
     return _WORD.findall((text or "").lower())
 
 
-def last_sentence(text: str) -> str:
-    """What an item without an answer of its own is taken to answer: its last sentence."""
-    return next((s for s in reversed(_SENTENCE_END.split(text)) if _WORD.search(s)), "")
+def closing_answer(text: str, verbatim: float) -> str:
+    """What an item without an answer of its own is taken to answer: its last sentence.
+
+    Only a short one is: the rest must be at least the share ``verbatim`` of the
+    item's words. A longer one is part of the passage, and there is no answer.
+    """
+    last = next((s for s in reversed(_SENTENCE_END.split(text)) if _WORD.search(s)), "")
+    size = len(words_of(text))
+    return last if size - len(words_of(last)) >= verbatim * size else ""
 
 
 @dataclass
@@ -226,7 +233,7 @@ def _search(items: Items, weights: np.ndarray, basis: np.ndarray, least_common:
     present = np.zeros(len(weights), dtype=bool)
     rare_words = _RareWords(items, weights, least_common)
 
-    def matches(word: np.ndarray) -> list[tuple[int, float, float, bool]]:
+    def matches(word: np.ndarray) -> list[tuple[int, float, float, bool | None]]:
         found = []
         for i, size, starts in rare_words.windows(word):
             words, answer = items.words[i], items.answers[i]
@@ -246,8 +253,8 @@ def _search(items: Items, weights: np.ndarray, basis: np.ndarray, least_common:
                 common = common_words(words, passage) / len(words)
                 if common < least_common:
                     continue
-                answered = common_words(answer, passage) >= least_answer * len(answer)
-                if answered or common >= verbatim:
+                answered = common_words(answer, passage) >= least_answer * len(answer) if answer else None
+                if answered or not answer or common >= verbatim:
                     found.append((items.ids[i], cosine, common, answered))
                     break
         return found
@@ -262,7 +269,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, least_common: floa
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id``,
     ``text`` and, where items have one, ``answer``. Returns ``doc_id``,
     ``item_id``, ``cosine`` (in the latent space), ``common`` (share of the item's words found in order)
-    and ``answered``. Null and empty texts match nothing. How many documents hold
+    and ``answered`` (null for an item without an answer). Null and empty texts match nothing. How many documents hold
     an item does not matter. At least ``least_common`` of the item's words must be
     there in order. The benchmark is taken ``items_at_once`` items at a time, each
     block against all documents.
@@ -275,7 +282,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, least_common: floa
     schema = "doc_id bigint, item_id bigint, cosine double, common double, answered boolean"
     found = spark.createDataFrame([], schema)
     number = 0
-    while block := [(i, t, a or last_sentence(t)) for i, t, a in islice(rows, items_at_once)]:
+    while block := [(i, t, a or closing_answer(t, verbatim)) for i, t, a in islice(rows, items_at_once)]:
         items = Items.of(block)
         places = scratch.save(_places(docs, items.vocabulary), f"places{number}")
         weights = _weights(places, len(items.vocabulary))
