@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landmerge.llm import (
-    contamination, line_runs, neighbours, packing, quality, secrets, sharding, simhash, token_files, toxicity,
+    contamination, line_runs, neighbours, packing, quality, resampling, secrets, sharding, simhash, token_files,
+    toxicity, web_archive,
 )
 from landmerge.llm.labelled import held_out
 from landmerge.llm.scratch import Scratch
@@ -95,3 +97,16 @@ def find_nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one, by inner product."""
     vectors = _table(spark, folder, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
     return neighbours.nearest(vectors, F.col("vec_id") % 20 == 0)
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written as an archive of WARC records, and what the archive holds for each."""
+    archive = f"{Scratch(spark, 'web-archive').path}/archive"
+    now = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    web_archive.write_archive(_table(spark, folder, "pages"), archive, now)
+    return web_archive.read_pages(spark, archive).drop("url")
+
+
+def draw_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents weighted by their likeness to the benchmark's texts, with the twentieth that is drawn."""
+    return resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
