@@ -9,6 +9,7 @@ state) write below the session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,25 +36,25 @@ def tables(spark: SparkSession, folder: str):
     )
 
 
-def feed_of(spark: SparkSession, folder: str, staging_dir: str | None = None, arrivals=None) -> Feed:
+def feed_of(spark: SparkSession, folder: str, staging_dir: str | None = None, arrivals=None, object_lines=None) -> Feed:
+    """The feed of ``folder``; frames that are given stand in for its tables."""
     a, lines, _ = tables(spark, folder)
-    decoded = decode_arrivals(arrivals if arrivals is not None else a)
-    return Feed(decoded, lines, staging_dir)
+    return Feed(decode_arrivals(a if arrivals is None else arrivals), lines if object_lines is None else object_lines, staging_dir)
 
 
 def plan_of(spark: SparkSession, folder: str, policy: str = "sql", staging_dir: str | None = None,
-            arrivals=None) -> IngestPlan:
-    feed = feed_of(spark, folder, staging_dir, arrivals)
-    target = read_table(spark, folder, "current_orders")
+            arrivals=None, object_lines=None, target=None) -> IngestPlan:
+    feed = feed_of(spark, folder, staging_dir, arrivals, object_lines)
+    target = read_table(spark, folder, "current_orders") if target is None else target
     return IngestPlan(feed, target, IngestOptions(policy=policy))
 
 
 @contextmanager
-def staged_plan(spark: SparkSession, folder: str, job: str, policy: str = "sql", arrivals=None):
+def staged_plan(spark: SparkSession, folder: str, job: str, policy: str = "sql", **tables_given):
     """An :class:`IngestPlan` whose parsed records are staged under a fresh run
     folder; the staging is released on exit, on success and on failure."""
     run = new_run_dir(spark, job)
-    plan = plan_of(spark, folder, policy, staging_dir=f"{run}/staging", arrivals=arrivals)
+    plan = plan_of(spark, folder, policy, staging_dir=f"{run}/staging", **tables_given)
     plan.run_dir = run
     try:
         yield plan
@@ -78,7 +79,7 @@ def ingest_with_report(spark: SparkSession, folder: str, policy: str = "sql", ar
     table's row count. Parsed records are staged under a fresh run folder and
     released once both are written, on success and on failure.
     """
-    with staged_plan(spark, folder, job, policy, arrivals) as plan:
+    with staged_plan(spark, folder, job, policy, arrivals=arrivals) as plan:
         table = spark.read.parquet(write_snapshot(plan.final_table(), f"{plan.run_dir}/orders"))
         report = spark.read.parquet(write_snapshot(plan.load_report(), f"{plan.run_dir}/load_report"))
     rows = table.count()
@@ -111,6 +112,13 @@ def load_report(spark: SparkSession, folder: str) -> DataFrame:
     return materialised(spark, "load_report", lambda p: p.load_report(), folder=folder)
 
 
+def one_arrival(spark: SparkSession, folder: str, seq: int | None = None) -> DataFrame:
+    """The arrival ``seq``, by default the first one of the bulk export."""
+    if seq is None:
+        return bulk_export_arrival(spark, folder)
+    return read_table(spark, folder, "arrivals").where(F.col("seq") == F.lit(seq))
+
+
 def bulk_export_arrival(spark: SparkSession, folder: str) -> DataFrame:
     """The first arrival of the bulk export object, the largest single file."""
     a = read_table(spark, folder, "arrivals")
@@ -119,10 +127,9 @@ def bulk_export_arrival(spark: SparkSession, folder: str) -> DataFrame:
     return a.join(first, "seq", "left_semi")
 
 
-def ingest_one_arrival(spark: SparkSession, folder: str) -> DataFrame:
-    """The handler for one arrival (the bulk export's first delivery) alone."""
-    return run_ingest(spark, folder, "sql", arrivals=bulk_export_arrival(spark, folder),
-                      job="ingest_one_arrival")
+def ingest_one_arrival(spark: SparkSession, folder: str, seq: int | None = None) -> DataFrame:
+    """The table after the arrival ``seq`` alone (by default the bulk export's first delivery)."""
+    return run_ingest(spark, folder, "sql", arrivals=one_arrival(spark, folder, seq), job="ingest_one_arrival")
 
 
 # -- arrivals and the store ---------------------------------------------------
@@ -166,10 +173,10 @@ def missed_objects(spark: SparkSession, folder: str) -> DataFrame:
     return f(_decoded(spark, folder), read_table(spark, folder, "object_lines"))
 
 
-def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+def late_arrivals(spark: SparkSession, folder: str, hours: float = 1.0) -> DataFrame:
     from landmerge.operators.events import late_arrivals as f
 
-    return f(_decoded(spark, folder), hours=1.0)
+    return f(_decoded(spark, folder), hours=hours)
 
 
 def arrival_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -304,10 +311,10 @@ LOOKUP_KEYS = ["ORD-0000000001", "ORD-0000000002", "ORD-0000000003", "ord-000000
                "ORD-0000000001 ", "ORD-0050000000", "ORD-9999999999"]
 
 
-def key_lookup(spark: SparkSession, folder: str) -> DataFrame:
+def key_lookup(spark: SparkSession, folder: str, keys: Sequence[str] = LOOKUP_KEYS) -> DataFrame:
     from landmerge.operators.reports import lookup
 
-    return lookup(_current(spark, folder), LOOKUP_KEYS)
+    return lookup(_current(spark, folder), keys)
 
 
 def largest_source_file(table: DataFrame) -> str | None:
@@ -321,11 +328,12 @@ def largest_source_file(table: DataFrame) -> str | None:
     return top["source_file"] if top else None
 
 
-def rows_from_file(spark: SparkSession, folder: str) -> DataFrame:
+def rows_from_file(spark: SparkSession, folder: str, source_file: str | None = None) -> DataFrame:
+    """Rows last written by ``source_file``, by default the file that owns the most rows."""
     from landmerge.operators.reports import rows_from_file as f
 
     t = _current(spark, folder)
-    return f(t, largest_source_file(t) or "")
+    return f(t, largest_source_file(t) or "" if source_file is None else source_file)
 
 
 def target_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -418,15 +426,15 @@ def most_written_keys(history, n: int = 5) -> list[str]:
     return [r["order_id"] for r in top]
 
 
-def key_audit_trail(spark: SparkSession, folder: str) -> DataFrame:
-    """The write history of the feed's most often written keys."""
-    return _history_job(spark, folder, "audit_trail", lambda h: h.audit_trail(most_written_keys(h)))
+def key_audit_trail(spark: SparkSession, folder: str, keys: Sequence[str] | None = None) -> DataFrame:
+    """The write history of ``keys``, by default those that the feed writes most often."""
+    return _history_job(spark, folder, "audit_trail", lambda h: h.audit_trail(most_written_keys(h) if keys is None else keys))
 
 
-def table_as_of(spark: SparkSession, folder: str) -> DataFrame:
-    """The target as it stood right after the bulk export's first arrival."""
+def table_as_of(spark: SparkSession, folder: str, seq: int | None = None) -> DataFrame:
+    """The target as it stood after ``seq``, by default the bulk export's first arrival."""
     a = read_table(spark, folder, "arrivals")
-    cut = bulk_export_arrival(spark, folder).agg(F.max("seq")).first()[0]
+    cut = bulk_export_arrival(spark, folder).agg(F.max("seq")).first()[0] if seq is None else seq
     upto = a.where(F.col("seq") <= F.lit(cut)) if cut is not None else a
     return run_ingest(spark, folder, "sql", arrivals=upto, job="table_as_of")
 
@@ -498,8 +506,10 @@ def load_summary_after_each_arrival(spark: SparkSession, folder: str) -> DataFra
 
 def region_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Stored region values with their trimmed, lower-case form and row count."""
+    from landmerge.operators.reports import normalised_region
+
     counts = _current(spark, folder).groupBy("region").agg(F.count("*").alias("rows"))
-    return counts.select("region", F.lower(F.trim("region")).alias("norm_region"), "rows")
+    return counts.select("region", normalised_region("region").alias("norm_region"), "rows")
 
 
 def bulk_customer_share(spark: SparkSession, folder: str) -> DataFrame:
@@ -507,3 +517,87 @@ def bulk_customer_share(spark: SparkSession, folder: str) -> DataFrame:
     from landmerge.operators.outcomes import customer_share
 
     return materialised(spark, "bulk_customer_share", customer_share, folder=folder)
+
+
+# -- history, corrections and periods -----------------------------------------------
+def order_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every order, with the arrivals between which the target held it."""
+    from landmerge.plans.history import History, write_versions
+
+    with staged_plan(spark, folder, "order_history") as plan:
+        path = f"{plan.run_dir}/order_history"
+        write_versions(History(plan).versions(), path)
+    return spark.read.parquet(path)
+
+
+def unite_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per order after the ingest, mistyped variants of its key united, written apart from the target."""
+    from landmerge.operators.reports import unite_orders as f
+
+    return spark.read.parquet(write_snapshot(f(ingest_files(spark, folder)), f"{new_run_dir(spark, 'unite_orders')}/orders"))
+
+
+def reconcile_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders that an uploaded file carries and the target lacks, and why."""
+    from landmerge.plans.corrections import missing_orders
+
+    return materialised(spark, "reconcile_orders", missing_orders, folder=folder)
+
+
+def restore_newest_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders that a late delivery set back, as restored; the repaired target is written beside them."""
+    from landmerge.plans.corrections import repaired, set_back_orders
+
+    with staged_plan(spark, folder, "restore_newest_orders") as plan:
+        found = spark.read.parquet(write_snapshot(set_back_orders(plan), f"{plan.run_dir}/set_back"))
+        write_snapshot(repaired(plan.final_table(), found), f"{plan.run_dir}/orders")
+    return found
+
+
+def touched_key_share(spark: SparkSession, folder: str, arrivals_per_run: int = 20) -> DataFrame:
+    """Per run of arrivals, the share of the target's keys it rewrites."""
+    from landmerge.plans.periods import touched_keys
+
+    return materialised(spark, "touched_key_share", lambda p: touched_keys(p, arrivals_per_run), folder=folder)
+
+
+def reported_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order month's sales as the target had them at every day's close."""
+    from landmerge.plans.periods import sales_at_each_close
+
+    return materialised(spark, "reported_sales", sales_at_each_close, folder=folder)
+
+
+# The sender of bulk orders, who asked to be forgotten.
+FORGOTTEN = ("purchasing@bulkbuyer.example.com",)
+
+
+def forget_customers(spark: SparkSession, folder: str, addresses: Iterable[str] = FORGOTTEN) -> DataFrame:
+    """The table after an ingest from which the customers' addresses were erased beforehand.
+
+    Erased copies of all stored lines and of the target are written and take
+    their places, so that no later load or replay brings an address back.
+    """
+    from landmerge.functions.erasure import erase
+
+    run = new_run_dir(spark, "forget_customers")
+    _, lines, current = tables(spark, folder)
+    texts = ["order_id", "product_name", "customer_email", "region"]
+    lines = spark.read.parquet(write_snapshot(erase(lines, ["line"], addresses), f"{run}/object_lines"))
+    current = spark.read.parquet(write_snapshot(erase(current, texts, addresses), f"{run}/current_orders"))
+    return materialised(spark, "forget_customers", lambda p: p.final_table(), folder=folder, object_lines=lines, target=current)
+
+
+def scheduled_ingest(spark: SparkSession, folder: str, days_per_run: int = 31) -> DataFrame:
+    """The log of a daily batch ingest into one lasting table, caught up in runs of several days."""
+    from landmerge.functions.names import utc_day
+    from landmerge.plans.scheduled import run_log, run_until
+    from landmerge.sources.keyed_table import KeyedTable
+
+    arrivals, lines, current = tables(spark, folder)
+    table = KeyedTable(spark, f"{new_run_dir(spark, 'scheduled_ingest')}/table")
+    table.create(current, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    days = sorted(r.day for r in arrivals.select(utc_day(F.col("received_at")).alias("day")).distinct().collect())
+    for last in days[days_per_run - 1::days_per_run] + days[-1:]:
+        run_until(table, arrivals, lines, last)
+    return run_log(table)

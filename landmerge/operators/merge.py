@@ -36,15 +36,11 @@ class MergeBranches:
         return self.kept.unionByName(self.inserted)
 
 
-class DuplicateKeyError(ValueError):
-    """Several source rows would update the same target row."""
-
-
 def merge_branches(target: DataFrame, source: DataFrame, key: str = KEY) -> MergeBranches:
     """The three branches of a keyed merge of ``source`` into ``target``.
 
     ``source`` has the target's columns. It must not repeat a key the target
-    holds (see :func:`check_source`).
+    holds; the ingest rejects such files beforehand.
     """
     t = target.select(*TARGET_COLUMNS)
     s = source.select(*TARGET_COLUMNS)
@@ -58,21 +54,3 @@ def merge_branches(target: DataFrame, source: DataFrame, key: str = KEY) -> Merg
         key, *[F.when(F.col("new").isNotNull(), F.col("new").getField(c)).otherwise(F.col(c)).alias(c) for c in others]
     ).select(*TARGET_COLUMNS)
     return MergeBranches(updated, inserted, untouched, kept)
-
-
-def repeated_matching_keys(target: DataFrame, source: DataFrame, key: str = KEY) -> DataFrame:
-    """Keys the source repeats that the target already holds."""
-    rep = source.groupBy(key).count().where(F.col("count") > 1).select(key)
-    return rep.join(target.select(key), key, "left_semi")
-
-
-def check_source(target: DataFrame, source: DataFrame, key: str = KEY) -> None:
-    """Raise :class:`DuplicateKeyError` when a merge would be ambiguous."""
-    if not repeated_matching_keys(target, source, key).isEmpty():
-        raise DuplicateKeyError("a key repeated in the source matches a target row")
-
-
-def upsert(target: DataFrame, source: DataFrame, key: str = KEY) -> DataFrame:
-    """Merge ``source`` into ``target`` by ``key`` and return the new table."""
-    check_source(target, source, key)
-    return merge_branches(target, source, key).result()

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landmerge.schema import TARGET_COLUMNS
+from landmerge.schema import KEY, NON_KEY_DATA_COLUMNS, TARGET_COLUMNS
 
 PREVIEW_COLUMNS = ["order_id", "product_name", "quantity", "unit_price", "region", "source_file"]
 
@@ -99,6 +99,23 @@ def normalised_key(key):
     return F.translate(F.btrim(key, F.lit(" ")), "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 
 
+def normalised_region(region):
+    """A region without surrounding spaces, in lower case."""
+    return F.lower(F.trim(region))
+
+
+def unite_orders(table: DataFrame) -> DataFrame:
+    """One row per normalised key: the latest of its rows, and how many ``rows`` it unites.
+
+    The latest row is the greatest in ``loaded_at``, then ``source_file``, then
+    the other columns in turn, nulls lowest. Its nulls are not filled from others.
+    """
+    ranked = ["loaded_at", "source_file", *NON_KEY_DATA_COLUMNS]
+    latest = table.groupBy(normalised_key(F.col(KEY)).alias(KEY)).agg(
+        F.count("*").alias("rows"), F.max(F.struct(*ranked)).alias("latest"))
+    return latest.select(KEY, "rows", *[F.col("latest")[c].alias(c) for c in TARGET_COLUMNS if c != KEY])
+
+
 def key_variant_groups(table: DataFrame, key: str = "order_id") -> DataFrame:
     """Normalised keys reached by two or more distinct original keys."""
     per_key = table.groupBy(key).agg(F.count(F.lit(1)).alias("c"))
@@ -110,11 +127,6 @@ def key_variant_groups(table: DataFrame, key: str = "order_id") -> DataFrame:
     )
 
 
-def row_count(table: DataFrame) -> DataFrame:
-    """The table's size as a one-row DataFrame."""
-    return table.agg(F.count(F.lit(1)).alias("total_rows"))
-
-
 # Reference SQL (DuckDB dialect) over a table named current_orders, stating
 # what the queries above return; the test suite compares the two.
 LOAD_SUMMARY_SQL = """

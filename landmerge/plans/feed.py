@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landmerge.functions.names import ROUTE_LOAD
-from landmerge.schema import DATA_COLUMNS, EXPECTED_HEADER, TARGET_COLUMNS
+from landmerge.schema import DATA_COLUMNS, EXPECTED_HEADER
 from landmerge.sources.lines import first_lines, lines_of, parse_lines
 
 _log = logging.getLogger(__name__)
@@ -36,14 +36,19 @@ class Feed:
         self._kept: list[DataFrame] = []
 
     def keep(self, df: DataFrame) -> DataFrame:
-        """Persist an intermediate result read several times; released with the staging.
+        """Store an intermediate result that is read several times, until :meth:`release`.
 
-        Lost blocks are rebuilt from lineage (the staged records) if an
-        executor is lost.
+        With a staging folder it is written there: later plans then start from
+        a file scan and stay short, and a lost executor loses nothing. Without
+        one it is persisted.
         """
-        df = df.persist()
-        self._kept.append(df)
-        return df
+        if self.staging_dir is None:
+            self._kept.append(df.persist())
+            return self._kept[-1]
+        path = f"{self.staging_dir}/kept-{len(self._staged_paths)}"
+        df.write.parquet(path)
+        self._staged_paths.append(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
 
     # -- arrivals -----------------------------------------------------------
     @cached_property
@@ -231,11 +236,6 @@ class Feed:
         self._staged_paths.clear()
 
 
-def target_frame(df: DataFrame) -> DataFrame:
-    """The target's nine columns in their declared order."""
-    return df.select(*TARGET_COLUMNS)
-
-
 def version_diffs(feed: Feed) -> DataFrame:
     """For each object name uploaded in several versions, the records each
     version added or removed compared with the version before it.

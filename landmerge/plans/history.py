@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from landmerge.functions.running import lag_within, running_agg, running_sum
 from landmerge.plans.ingest import IngestPlan
-from landmerge.schema import DATA_COLUMNS, NON_KEY_DATA_COLUMNS, TARGET_COLUMNS
+from landmerge.schema import LINEAGE_COLUMNS, NON_KEY_DATA_COLUMNS, TARGET_COLUMNS
 
 _VALUE_COLUMNS = NON_KEY_DATA_COLUMNS
 
@@ -76,7 +76,7 @@ class History:
             *[F.col("prev_row").getField(c).alias(f"old_{c}") for c in _VALUE_COLUMNS],
             F.col("rows").alias("weight"),
         )
-        return from_target.unionByName(from_spread).unionByName(from_prev)
+        return self.plan.feed.keep(from_target.unionByName(from_spread).unionByName(from_prev))
 
     def merge_counts(self) -> DataFrame:
         """Per loaded arrival: records, rows updated, unchanged, inserted, and table size after."""
@@ -113,30 +113,19 @@ class History:
     def column_changes(self) -> DataFrame:
         """Per loaded arrival and column: values changed and values blanked to null."""
         r = self.replaced
-        per_col = r.select(
-            "seq",
-            "weight",
-            F.explode(
-                F.array(
-                    *[
-                        F.struct(
-                            F.lit(c).alias("column_name"),
-                            (~F.col(f"new_{c}").eqNullSafe(F.col(f"old_{c}"))).alias("changed"),
-                            (F.col(f"old_{c}").isNotNull() & F.col(f"new_{c}").isNull()).alias("to_null"),
-                        )
-                        for c in _VALUE_COLUMNS
-                    ]
-                )
-            ).alias("c"),
-        )
-        return (
-            per_col.groupBy("seq", F.col("c.column_name").alias("column_name"))
-            .agg(
-                F.sum(F.when(F.col("c.changed"), F.col("weight")).otherwise(0)).cast("bigint").alias("changed"),
-                F.sum(F.when(F.col("c.to_null"), F.col("weight")).otherwise(0)).cast("bigint").alias("to_null"),
+
+        def total(condition):
+            return F.sum(F.when(condition, F.col("weight")).otherwise(0)).cast("bigint")
+
+        per_seq = r.groupBy("seq").agg(F.array(*[
+            F.struct(
+                F.lit(c).alias("column_name"),
+                total(~F.col(f"new_{c}").eqNullSafe(F.col(f"old_{c}"))).alias("changed"),
+                total(F.col(f"old_{c}").isNotNull() & F.col(f"new_{c}").isNull()).alias("to_null"),
             )
-            .where(F.col("changed") > 0)
-        )
+            for c in _VALUE_COLUMNS
+        ]).alias("columns"))
+        return per_seq.select("seq", F.explode("columns").alias("c")).select("seq", "c.*").where(F.col("changed") > 0)
 
     def older_date_overwrites(self) -> DataFrame:
         """Rewrites that replaced a stored order date with an earlier one."""
@@ -195,26 +184,53 @@ class History:
             )
         )
 
-    def audit_trail(self, keys: Sequence[str]) -> DataFrame:
-        """Every row the feed wrote for ``keys``, in load order, lineage included."""
-        wanted = list(dict.fromkeys(keys))
-        w = self.writes.where(F.col("order_id").isin(wanted))
+    def _rows_written(self, writes: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+        """Every table row that ``writes`` wrote: ``seq, action``, the nine columns and ``extra``."""
         spread = (F.col("action") == "insert") & (F.col("m") > 1)
         row_cols = [F.col("row").getField(c).alias(c) for c in NON_KEY_DATA_COLUMNS]
-        lineage = [F.col("row").getField("loaded_at").alias("loaded_at"),
-                   F.col("row").getField("source_file").alias("source_file")]
-        copies = w.where(~spread).select(
-            "seq", "action", "order_id", *row_cols, *lineage,
-            F.explode(F.array_repeat(F.lit(1), F.col("rows").cast("int"))).alias("_"),
+        lineage = [F.col("row").getField(c).alias(c) for c in LINEAGE_COLUMNS]
+        copies = writes.where(~spread).select(
+            "seq", "action", "order_id", *row_cols, *lineage, *extra,
+            F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("rows"))).alias("_"),
         ).drop("_")
-        good = self.plan.feed.good.where(F.col("order_id").isin(wanted))
-        records = (
-            w.where(spread)
-            .select("seq", "action", "generation", "order_id", *lineage)
-            .join(good, ["generation", "order_id"])
-            .select("seq", "action", *DATA_COLUMNS, "loaded_at", "source_file")
-        )
-        return copies.unionByName(records).select("seq", "action", *TARGET_COLUMNS)
+        # A repeated new key was inserted as read, record by record.
+        records = writes.where(spread).select("seq", "action", "generation", "order_id", *lineage, *extra).join(
+            self.plan.feed.good, ["generation", "order_id"])
+        columns = ["seq", "action", *TARGET_COLUMNS, *extra]
+        return copies.select(*columns).unionByName(records.select(*columns))
+
+    def audit_trail(self, keys: Sequence[str]) -> DataFrame:
+        """Every row the feed wrote for ``keys``, in load order, lineage included."""
+        return self._rows_written(self.writes.where(F.col("order_id").isin(list(dict.fromkeys(keys)))))
+
+    def versions(self) -> DataFrame:
+        """Every version of every table row: ``valid_from, valid_to`` and the nine columns.
+
+        A version is in the table from the arrival ``valid_from`` (null: from the
+        start) until just before ``valid_to`` (null: it still is).
+        """
+        following = lag_within(self.writes.withColumn("back", -F.col("seq")), ["order_id"], "back", ["seq"], prefix="next_")
+        written = self._rows_written(following.withColumn("valid_to", F.col("next_seq")), ["valid_to"])
+        first = self.plan.key_stats.select("order_id", F.col("first_seq").alias("valid_to"))
+        before = self.plan.target.join(first, "order_id", "left").withColumn("valid_from", F.lit(None).cast("bigint"))
+        columns = ["valid_from", "valid_to", *TARGET_COLUMNS]
+        return before.select(*columns).unionByName(written.withColumnRenamed("seq", "valid_from").select(*columns))
+
+
+def write_versions(versions: DataFrame, folder: str) -> None:
+    """Store row versions so that a read as of one arrival skips most files.
+
+    Versions are in order of their end, so files whose versions had all ended by
+    then are never opened; those still valid stand together at the end.
+    """
+    order = [F.col("valid_to").asc_nulls_last(), F.col("valid_from").asc_nulls_first()]
+    versions.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(folder)
+
+
+def as_of(versions: DataFrame, seq: int) -> DataFrame:
+    """The table right after the arrival ``seq``."""
+    begun = F.col("valid_from").isNull() | (F.col("valid_from") <= seq)
+    return versions.where(begun & (F.col("valid_to").isNull() | (F.col("valid_to") > seq))).select(*TARGET_COLUMNS)
 
 
 def with_feed_flag(final_dups: DataFrame, target: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from landmerge.functions.names import ROUTE_HIDDEN, ROUTE_LOAD, ROUTE_SKIP
 from landmerge.plans.feed import Feed
-from landmerge.schema import DATA_COLUMNS, NON_KEY_DATA_COLUMNS, TARGET_COLUMNS
+from landmerge.schema import NON_KEY_DATA_COLUMNS, TARGET_COLUMNS
 
 POLICIES = ("sql", "last", "error")
 
@@ -157,13 +157,14 @@ class IngestPlan:
     def _small(self, df: DataFrame, cut: bool = False) -> DataFrame:
         """Materialise a small intermediate of the fixpoint.
 
-        It is persisted (released with the feed); every few rounds the state
-        is checkpointed instead, so the plan does not grow with the rounds.
+        Without a staging folder it is persisted, and every few rounds the
+        state is checkpointed, so that the plan does not grow with the rounds.
         """
-        if cut:
+        if cut and self.feed.staging_dir is None:
             return df.checkpoint(eager=True)
         kept = self.feed.keep(df)
-        kept.count()
+        if self.feed.staging_dir is None:
+            kept.count()
         return kept
 
     @cached_property
@@ -217,7 +218,7 @@ class IngestPlan:
         w = self.writes.join(ks, "order_id").join(self.target_key_counts, "order_id", "left")
         present = F.col("n0").isNotNull() | (F.col("seq") > F.col("first_seq"))
         held = F.coalesce(F.col("n0"), F.col("m_first"))
-        return w.select(
+        return self.feed.keep(w.select(
             "seq",
             "generation",
             "order_id",
@@ -228,7 +229,7 @@ class IngestPlan:
             F.col("n0").isNotNull().alias("in_target"),
             "first_seq",
             "m_first",
-        )
+        ))
 
     # -- results ------------------------------------------------------------
     def final_table(self) -> DataFrame:
@@ -298,13 +299,3 @@ class IngestPlan:
             F.when(read, F.col("bad_rows")).alias("bad_rows"),
             reason.alias("reason"),
         )
-
-
-def apply_arrivals(feed: Feed, target: DataFrame, policy: str = "sql") -> IngestPlan:
-    """Plan the application of all of ``feed``'s arrivals to ``target``."""
-    return IngestPlan(feed, target, IngestOptions(policy=policy))
-
-
-def only_data(df: DataFrame) -> DataFrame:
-    """The seven data columns of a table."""
-    return df.select(*DATA_COLUMNS)

@@ -36,28 +36,6 @@ def write_snapshot(df: DataFrame, table_root: str, version: int | None = None) -
     return path
 
 
-def committed_versions(spark: SparkSession, table_root: str) -> list[int]:
-    """Versions of the table whose snapshot is complete, oldest first."""
-    fs, root = _fs(spark, table_root)
-    if not fs.exists(root):
-        return []
-    out = []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("v="):
-            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name[2:]))
-    return sorted(out)
-
-
-def read_latest(spark: SparkSession, table_root: str, schema: StructType | None = None) -> DataFrame | None:
-    """The newest complete snapshot, or ``None`` when there is none."""
-    versions = committed_versions(spark, table_root)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{table_root.rstrip('/')}/{snapshot_name(versions[-1])}")
-
-
 def create_table(spark: SparkSession, name: str, schema: StructType, comment: str = "",
                  location: str | None = None) -> bool:
     """Create a Parquet table from a declared schema unless it exists.
