@@ -2,13 +2,15 @@
 
 Latent semantic retrieval. Documents are cut into passages, weighted by TF-IDF
 over the benchmark's vocabulary, and a randomised singular value decomposition
-over all passages finds the subspace where they differ most. Windows that hold
-enough of an item's words are candidates, and those whose projection points most
-nearly the same way as the item's are read first. A candidate counts when enough
-of the item's words stand there in order (longest common subsequence); unless
-nearly all do, the item's answer, if it has one, must stand there too. The
-projection only ranks: a copy between passages that fill the subspace can point
-elsewhere.
+over all passages finds the directions in which they differ. The strongest tell
+languages and habits of style apart, not what a text says, so all are scaled to
+the same spread.
+
+Windows that hold enough of an item's rarer words are projected. One that points
+the same way as the item is a candidate for a paraphrase: it counts when most of
+the item's words stand there in order (longest common subsequence) and the
+item's answer does too. For items without an answer, their rarest words take its
+place. A verbatim copy, with nearly all words in order, counts wherever it points.
 
 Documents are read as text once. What later steps need, the places of
 vocabulary words, is written in between.
@@ -31,25 +33,14 @@ from pyspark.sql import functions as F
 from landmerge.llm.scratch import Scratch
 
 _WORD = re.compile(r"\w+")
-_SENTENCE_END = re.compile(r"[.!?]+\s*")
 _TERMS_AT_ONCE = 4_000
+_LEAST_RARE = 0.5  # share of the rarest third of an item's words that confirms a paraphrase
 
 
 def words_of(text: str | None) -> list[str]:
     return _WORD.findall((text or "").lower())
 
 
-def closing_answer(text: str, verbatim: float) -> str:
-    """What an item without an answer of its own is taken to answer: its last sentence.
-
-    Only a short one is: the rest must be at least the share ``verbatim`` of the
-    item's words. A longer one is part of the passage, and there is no answer.
-    """
-    last = next((s for s in reversed(_SENTENCE_END.split(text)) if _WORD.search(s)), "")
-    size = len(words_of(text))
-    return last if size - len(words_of(last)) >= verbatim * size else ""
-
-
 @dataclass
 class Items:
     """A block of benchmark items; words are numbers in ``vocabulary``, from 1."""
@@ -101,7 +92,8 @@ def _weights(places: DataFrame, size: int) -> np.ndarray:
     """Smoothed inverse document frequency of each vocabulary word over all documents.
 
     It is above 0 however many documents hold the word, so an item that is itself
-    in most of them keeps its direction. Number 0, any other word, weighs 0.
+    in most of them keeps its direction. Number 0, any other word, weighs 0, and so
+    do words that no document holds.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,8 +105,7 @@ def _weights(places: DataFrame, size: int) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(found[at])], ["word", "docs"])
 
     docs = places.count()
-    weights = np.full(size + 1, np.log(2 + docs))
-    weights[0] = 0
+    weights = np.zeros(size + 1)
     for word, n in places.select("words").mapInArrow(count, "word bigint, docs bigint").groupBy("word").agg(F.sum("docs")).collect():
         if word:
             weights[word] = np.log(1 + docs / n)
@@ -129,14 +120,13 @@ def _add_sums(out: np.ndarray, rows: np.ndarray, of: np.ndarray) -> None:
 
 def latent_space(places: DataFrame, weights: np.ndarray, passage_words: int = 32, dimensions: int = 64,
                  seed: int = 7) -> np.ndarray:
-    """A basis (a row per vocabulary word) of the passages' main subspace.
+    """The passages' main directions, a row for each vocabulary word, scaled so that passages spread evenly.
 
     The range finder of randomised SVD: with A the passages' TF-IDF matrix and R a
     random matrix, the columns of A'AR span its leading right singular vectors.
     Tasks multiply their own passages, Spark adds up the products by word, and
-    only the sums, whose size is that of the vocabulary, reach the driver.
-    Turning the basis to the singular vectors themselves would not change any
-    cosine, so it is left out.
+    only the sums, whose size is that of the vocabulary, reach the driver. The
+    sketch's singular values are squares of the passages' own, hence the root.
     """
     dimensions = min(dimensions, len(weights))
     random = np.random.default_rng(seed).standard_normal((len(weights), dimensions)) * weights[:, None]
@@ -177,7 +167,9 @@ def latent_space(places: DataFrame, weights: np.ndarray, passage_words: int = 32
     sketch = np.zeros(random.shape)
     for row in sums.collect():
         sketch[row[0]] = row[1:]
-    return np.linalg.qr(sketch * weights[:, None])[0]
+    directions, spread, _ = np.linalg.svd(sketch * weights[:, None], full_matrices=False)
+    real = int((spread > 1e-9 * spread[0]).sum())
+    return directions[:, :real] / np.sqrt(spread[:real])
 
 
 class _RareWords:
@@ -226,12 +218,14 @@ class _RareWords:
 
 
 def _search(items: Items, weights: np.ndarray, basis: np.ndarray, least_common: float, verbatim: float,
-            least_answer: float):
+            least_answer: float, least_cosine: float):
     latent = (basis * weights[:, None]).astype(np.float32)
     target = np.array([latent[w].sum(axis=0) if w else np.zeros(latent.shape[1]) for w in items.words], dtype=np.float32)
     target /= np.maximum(np.linalg.norm(target, axis=1), 1e-30)[:, None]
     present = np.zeros(len(weights), dtype=bool)
     rare_words = _RareWords(items, weights, least_common)
+    used = [[w for w in set(words) if weights[w]] for words in items.words]
+    rarest = [sorted(words, key=lambda w: (-weights[w], w))[:-(-len(words) // 3)] for words in used]
 
     def matches(word: np.ndarray) -> list[tuple[int, float, float, bool | None]]:
         found = []
@@ -243,18 +237,21 @@ def _search(items: Items, weights: np.ndarray, basis: np.ndarray, least_common:
                 passage = passage[passage > 0]
                 present[passage] = True
                 most = present[words].sum()  # no more words than these can be in common
+                rare = present[rarest[i]].mean()
                 present[passage] = False
                 if most < least_common * len(words):
                     continue
                 window = latent[word[start:start + size]].sum(axis=0)
                 cosine = float(window @ target[i]) / max(float(np.linalg.norm(window)), 1e-30)
-                candidates.append((cosine, passage))
-            for cosine, passage in sorted(candidates, key=lambda c: -c[0]):
+                if cosine >= least_cosine or most >= verbatim * len(words):
+                    candidates.append((cosine, rare, passage))
+            for cosine, rare, passage in sorted(candidates, key=lambda c: -c[0]):
                 common = common_words(words, passage) / len(words)
                 if common < least_common:
                     continue
                 answered = common_words(answer, passage) >= least_answer * len(answer) if answer else None
-                if answered or not answer or common >= verbatim:
+                confirmed = answered if answer else rare >= _LEAST_RARE
+                if common >= verbatim or cosine >= least_cosine and confirmed:
                     found.append((items.ids[i], cosine, common, answered))
                     break
         return found
@@ -263,15 +260,17 @@ def _search(items: Items, weights: np.ndarray, basis: np.ndarray, least_common:
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, least_common: float = 0.6, verbatim: float = 0.85,
-                       least_answer: float = 0.8, items_at_once: int = 2000) -> DataFrame:
+                       least_answer: float = 0.8, least_cosine: float = 0.4, items_at_once: int = 2000) -> DataFrame:
     """Documents that hold benchmark items: one row per document and item.
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id``,
     ``text`` and, where items have one, ``answer``. Returns ``doc_id``,
     ``item_id``, ``cosine`` (in the latent space), ``common`` (share of the item's words found in order)
     and ``answered`` (null for an item without an answer). Null and empty texts match nothing. How many documents hold
-    an item does not matter. At least ``least_common`` of the item's words must be
-    there in order. The benchmark is taken ``items_at_once`` items at a time, each
+    an item does not matter. The share ``verbatim`` of an item's words in order is a
+    copy; a paraphrase needs the share ``least_common``, the direction (``least_cosine``)
+    and ``least_answer`` of the answer's words, or half of the item's rarest third where
+    it has no answer. Rows that repeat an id are searched one by one. The benchmark is taken ``items_at_once`` items at a time, each
     block against all documents.
     """
     spark = docs.sparkSession
@@ -282,12 +281,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, least_common: floa
     schema = "doc_id bigint, item_id bigint, cosine double, common double, answered boolean"
     found = spark.createDataFrame([], schema)
     number = 0
-    while block := [(i, t, a or closing_answer(t, verbatim)) for i, t, a in islice(rows, items_at_once)]:
+    while block := [(i, t, a or "") for i, t, a in islice(rows, items_at_once)]:
         items = Items.of(block)
         places = scratch.save(_places(docs, items.vocabulary), f"places{number}")
         weights = _weights(places, len(items.vocabulary))
         basis = latent_space(places, weights)
-        matches = _search(items, weights, basis, least_common, verbatim, least_answer)
+        matches = _search(items, weights, basis, least_common, verbatim, least_answer, least_cosine)
 
         def scan(batches: Iterator[pa.RecordBatch], matches=matches) -> Iterator[pa.RecordBatch]:
             for batch in batches:
