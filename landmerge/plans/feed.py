@@ -25,11 +25,15 @@ class Feed:
     """Arrivals plus the content of the object versions they name.
 
     ``decoded`` is the output of :func:`landmerge.sources.arrivals.decode_arrivals`;
-    ``object_lines`` has ``generation, line_no, line``.
+    ``object_lines`` has ``generation, line_no, line``. Where :attr:`records` have
+    been stored by an earlier feed, they can be given in its place.
     """
 
-    def __init__(self, decoded: DataFrame, object_lines: DataFrame, staging_dir: str | None = None):
+    def __init__(self, decoded: DataFrame, object_lines: DataFrame | None, staging_dir: str | None = None,
+                 records: DataFrame | None = None):
         self.decoded = decoded
+        if records is not None:
+            self.records = records
         self.object_lines = object_lines
         self.staging_dir = staging_dir
         self._staged_paths: list[str] = []

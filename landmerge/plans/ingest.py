@@ -31,7 +31,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landmerge.functions.names import ROUTE_HIDDEN, ROUTE_LOAD, ROUTE_SKIP
@@ -194,6 +194,13 @@ class IngestPlan:
             ).alias("row"),
         )
 
+    def of_keys(self, wanted: Column) -> IngestPlan:
+        """This plan for the keys that meet ``wanted``; which files are accepted still depends on all keys."""
+        part = IngestPlan(self.feed, self.target.where(wanted), self.options)
+        part.accepted = self.accepted
+        part.writes = self.writes.where(wanted)
+        return part
+
     @cached_property
     def key_stats(self) -> DataFrame:
         """Per key written by the feed: first and last write and what they hold."""
