@@ -113,6 +113,19 @@ def _outside(text: str, spans: list[tuple[int, int, int]]) -> Iterator[str]:
     yield text[at:]
 
 
+def random_spans(text: str, spans: list[tuple[int, int, int]], ratio: np.ndarray, least_ratio: float) -> Iterator[tuple[int, int, int]]:
+    """Spans of random-looking tokens that overlap none of ``spans``; both are in text order and are walked together."""
+    at, covered = 0, 0
+    for m in _LONG_TOKEN.finditer(text):
+        while at < len(spans) and spans[at][0] < m.end():
+            covered = max(covered, spans[at][2])
+            at += 1
+        token = m[0]
+        if (covered <= m.start() and any(c.isdigit() for c in token) and any(c.isalpha() for c in token)
+                and log_ratio(token, ratio) >= least_ratio):
+            yield m.start(), 3, m.end()
+
+
 def find_secrets(docs: DataFrame, ratio: np.ndarray, least_ratio: float = 20.0) -> DataFrame:
     """Spans of likely secrets in every whole text.
 
@@ -120,7 +133,8 @@ def find_secrets(docs: DataFrame, ratio: np.ndarray, least_ratio: float = 20.0)
     ``doc_id`` and ``spans``: kind, start and end (exclusive, in code points),
     by start and then in the order of :data:`KINDS`. A ``random`` span holds a
     letter and a digit, overlaps no pattern match and is at least
-    ``least_ratio`` nats likelier under the random model.
+    ``least_ratio`` nats likelier under the random model. Repeated rows each
+    give their own; an empty table gives none; other columns are not read.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,13 +144,8 @@ def find_secrets(docs: DataFrame, ratio: np.ndarray, least_ratio: float = 20.0)
             for text in batch.column(1):
                 text = text.as_py() or ""
                 spans = base_spans(text)
-                for m in _LONG_TOKEN.finditer(text):
-                    token = m[0]
-                    if (any(c.isdigit() for c in token) and any(c.isalpha() for c in token)
-                            and not any(s < m.end() and m.start() < e for s, _, e in spans)
-                            and log_ratio(token, ratio) >= least_ratio):
-                        spans.append((m.start(), 3, m.end()))
-                out.append([{"kind": KINDS[k], "start": s, "end": e} for s, k, e in sorted(spans)])
+                found = sorted(spans + list(random_spans(text, spans, ratio, least_ratio)))
+                out.append([{"kind": KINDS[k], "start": s, "end": e} for s, k, e in found])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, span)], ["doc_id", "spans"])
 
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string")).mapInArrow(

@@ -129,6 +129,16 @@ class TokenShard:
         width = self.dtype.itemsize
         return np.frombuffer(self._ids.read_at(length * width, start * width), dtype=self.dtype)
 
+    def read_in_order(self, start: np.ndarray, length: np.ndarray, ids_at_once: int = 4 << 20) -> Iterator[np.ndarray]:
+        """The ids of documents that follow one another in the file, many documents a request."""
+        end = start + length
+        at = 0
+        while at < len(start):
+            upto = max(at + 1, int(np.searchsorted(end, start[at] + ids_at_once, side="right")))
+            block = self.read(int(start[at]), int(end[upto - 1] - start[at]))
+            yield from np.split(block, end[at:upto - 1] - start[at])
+            at = upto
+
     def ids_of(self, doc_id: int | None, occurrence: int = 0) -> np.ndarray | None:
         """The ids of one document, or None when the shard does not hold it."""
         start, length = self.places(np.array([doc_id or 0]), np.array([doc_id is None]), np.array([occurrence]))
@@ -203,7 +213,7 @@ def read_token_files(manifest: DataFrame, folder: str) -> DataFrame:
             for row in batch.to_pylist():
                 shard = TokenShard(folder, row["ids_file"], row["index_file"])
                 start, length = shard.places(shard.doc_ids, shard.null, _occurrences(shard.doc_ids, shard.null))
-                crc = [zlib.crc32(shard.read(s, n).astype("<u4").tobytes()) for s, n in zip(start.tolist(), length.tolist())]
+                crc = [zlib.crc32(ids.astype("<u4").tobytes()) for ids in shard.read_in_order(start, length)]
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": pa.array(shard.doc_ids, pa.int64(), mask=shard.null), "start": row["start"] + start,
                     "n_tokens": length, "ids_crc32": pa.array(crc, pa.int64())})

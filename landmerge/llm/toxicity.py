@@ -6,13 +6,17 @@ negatives is instead estimated from the unlabelled texts less what the toxic
 ones among them, a known share, contribute. Where that estimate falls below
 zero the model has begun to overfit, and the step goes the other way.
 
-The model is linear in which words, and which beginnings of words, a text has.
+The model is linear in which words, and which beginnings of words, a text has,
+and which of them make up a good part of it: a long text holds most of them by
+chance.
 """
 
 from __future__ import annotations
 
+import math
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,6 +30,7 @@ from landmerge.llm.labelled import first_in_hash_order, held_out, texts_of, trai
 _WORD = re.compile(r"\w+")
 _STEMS = (4, 5)
 _KEPT_WORDS = 500_000
+_FREQUENT = 100  # one in so many words
 
 
 def word_features(word: str) -> tuple[int, ...]:
@@ -34,6 +39,21 @@ def word_features(word: str) -> tuple[int, ...]:
     return tuple(zlib.crc32(f.encode("utf-8", "surrogatepass")) for f in (word, *stems))
 
 
+def frequent(feature: int) -> int:
+    """The feature of a text in which ``feature`` is frequent."""
+    return 0xFFFFFFFF - feature
+
+
+def text_features(text: str) -> list[int]:
+    """All features of a text, in ascending order."""
+    words = Counter(_WORD.findall(text.lower()))
+    times: Counter[int] = Counter()
+    for word, n in words.items():
+        for feature in word_features(word):
+            times[feature] += n
+    return sorted({*times, *(frequent(f) for f, n in times.items() if n * _FREQUENT >= words.total())})
+
+
 @dataclass
 class ToxicityModel:
     """Weights of features by hash, in ascending order, and the score without any."""
@@ -48,15 +68,19 @@ class ToxicityModel:
         of_word: dict[str, tuple[int, ...]] = {}
         out = np.empty(len(texts))
         for i, text in enumerate(texts):
-            found: set[int] = set()
-            for word in set(_WORD.findall(text.lower())):
+            words = Counter(_WORD.findall(text.lower()))
+            times: dict[int, int] = {}
+            for word, n in words.items():
                 own = of_word.get(word)
                 if own is None:
-                    own = tuple(f for f in word_features(word) if f in known)
+                    own = tuple(f for f in word_features(word) if f in known or frequent(f) in known)
                     if len(of_word) < _KEPT_WORDS:
                         of_word[word] = own
-                found.update(own)
-            out[i] = self.bias + sum(known[f] for f in sorted(found))
+                for f in own:
+                    times[f] = times.get(f, 0) + n
+            least = words.total() / _FREQUENT
+            out[i] = self.bias + math.fsum(
+                known.get(f, 0.0) + (known.get(frequent(f), 0.0) if n >= least else 0.0) for f, n in times.items())
         return 1 / (1 + np.exp(-np.clip(out, -30, 30)))
 
 
@@ -65,7 +89,7 @@ def _softplus_slope(x: np.ndarray) -> np.ndarray:
 
 
 def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], share: float,
-        most_features: int = 20_000, steps: int = 400, rate: float = 0.05, shrink: float = 1e-4) -> ToxicityModel:
+        most_features: int = 20_000, steps: int = 400, rate: float = 0.05, shrink: float = 1e-3) -> ToxicityModel:
     """Fit the model to the features of toxic and unlabelled texts.
 
     ``share`` is the part of unlabelled texts taken to be toxic. Only features
@@ -117,8 +141,7 @@ def train(docs: DataFrame, labels: DataFrame, most_toxic: int = 2000, most_unlab
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = [np.array(sorted({f for w in set(_WORD.findall((t.as_py() or "").lower())) for f in word_features(w)}),
-                            dtype="<u4").tobytes() for t in batch.column("text")]
+            out = [np.array(text_features(t.as_py() or ""), dtype="<u4").tobytes() for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary()), batch.column("toxic")], ["features", "toxic"])
 
     known = training_labels(labels, "toxic")
@@ -132,7 +155,10 @@ def train(docs: DataFrame, labels: DataFrame, most_toxic: int = 2000, most_unlab
 
 
 def score(docs: DataFrame, model: ToxicityModel, score_column: str = "score") -> DataFrame:
-    """``doc_id`` and the toxicity of every whole text; a null text is empty."""
+    """``doc_id`` and the toxicity of every whole text; a null text is empty.
+
+    Repeated rows are scored each; an empty table gives none; other columns are not read.
+    """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

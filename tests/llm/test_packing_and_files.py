@@ -93,6 +93,11 @@ def test_token_files_round_trip(spark):
     found = [s.ids_of(-7) for s in shards]
     assert [f.tolist() for f in found if f is not None] == [[*whole.encode("minus seven").ids, 0]]
     assert all(s.ids_of(999_999) is None for s in shards)
+    for shard in shards:
+        start, length = shard.places(shard.doc_ids, shard.null, token_files._occurrences(shard.doc_ids, shard.null))
+        one_by_one = [shard.read(int(s), int(n)).tolist() for s, n in zip(start, length)]
+        for ids_at_once in (1, 7, 1000, 1 << 20):
+            assert [ids.tolist() for ids in shard.read_in_order(start, length, ids_at_once)] == one_by_one
     empty = scratch.save(token_files.write_token_files(docs.limit(0), folder, path), "empty")
     assert token_files.read_token_files(empty, folder).count() == 0
 
