@@ -14,7 +14,7 @@ from landmerge.plans.lasting import load_report
 from landmerge.sources.arrivals import decode_arrivals, iso_instant
 from landmerge.sources.keyed_table import KeyedTable
 from landmerge.streaming import jobs as streaming_jobs
-from landmerge.streaming.landing_folder import lines_from
+from landmerge.streaming.landing_folder import LandingFolderReader, lines_from
 
 
 def rows(df):
@@ -99,6 +99,20 @@ def test_files_are_read_in_pieces():
     assert [f for some in lines_from(io.BytesIO(b""), 0, 0) for f in some] == []
 
 
+def test_small_files_share_a_task(tmp_path):
+    for i in range(300):
+        (tmp_path / f"t{i:03d}.csv").write_text(f"a{i}\nb" if i % 3 else "")
+    (tmp_path / "t999.csv").write_text("long line\n" * 30_000)
+    reader = LandingFolderReader(f"file://{tmp_path}", 100_000)
+    tasks = reader.partitions({"path": "t009.csv"}, {"path": "t999.csv"})
+    assert len(LandingFolderReader(f"file://{tmp_path}").partitions({"path": ""}, {"path": "t999.csv"})) == 1
+    got = collections.Counter((r["path"], r["line"]) for t in tasks for b in reader.read(t) for r in b.to_pylist())
+    want = collections.Counter({("t999.csv", None): 1, ("t999.csv", "long line"): 30_000})
+    for i in range(10, 300):
+        want.update([(f"t{i:03d}.csv", line) for line in ([None, f"a{i}", "b"] if i % 3 else [None])])
+    assert got == want
+
+
 def test_written_files_hold_their_versions_byte_for_byte(spark, folder, tmp_path, monkeypatch):
     monkeypatch.setattr("landmerge.jobs.new_run_dir", lambda spark, job: str(tmp_path))
     written = jobs.write_landing_files(spark, folder).collect()
