@@ -9,14 +9,15 @@ them several times, neither re-parse nor depend on a long lineage.
 from __future__ import annotations
 
 import logging
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landmerge.functions.names import ROUTE_LOAD
-from landmerge.schema import DATA_COLUMNS, EXPECTED_HEADER
-from landmerge.sources.lines import first_lines, lines_of, parse_lines
+from landmerge.schema import DATA_COLUMNS, EXPECTED_HEADER, KEY
+from landmerge.sources.lines import BROADCAST_VERSIONS, first_lines, lines_of, parse_lines
 
 _log = logging.getLogger(__name__)
 
@@ -37,6 +38,7 @@ class Feed:
         self.object_lines = object_lines
         self.staging_dir = staging_dir
         self._staged_paths: list[str] = []
+        self._staged_tables: list[str] = []
         self._kept: list[DataFrame] = []
 
     def keep(self, df: DataFrame) -> DataFrame:
@@ -54,6 +56,31 @@ class Feed:
         self._staged_paths.append(path)
         return df.sparkSession.read.schema(df.schema).parquet(path)
 
+    def keep_by_key(self, df: DataFrame) -> DataFrame:
+        """As :meth:`keep`, dealt into buckets by ``order_id``.
+
+        Spark reads the buckets as partitions, so later joins, aggregates and
+        windows on the key do not shuffle these rows again.
+        """
+        if self.staging_dir is None:
+            return self.keep(df)
+        path = f"{self.staging_dir}/kept-{len(self._staged_paths)}"
+        name = f"landmerge_staged_{uuid.uuid4().hex}"
+        buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self._staged_paths.append(path)
+        self._staged_tables.append(name)
+        df.write.format("parquet").bucketBy(buckets, KEY).sortBy(KEY).option("path", path).saveAsTable(name)
+        return df.sparkSession.table(name)
+
+    def keep_small(self, df: DataFrame) -> DataFrame:
+        """As :meth:`keep`, for one side of a join: broadcast unless it has very many rows.
+
+        The other side is then joined where it lies. Shuffled by version or
+        arrival, a file with a large share of all records would end in one task.
+        """
+        kept = self.keep(df)
+        return F.broadcast(kept) if kept.count() <= BROADCAST_VERSIONS else kept
+
     # -- arrivals -----------------------------------------------------------
     @cached_property
     def loadable(self) -> DataFrame:
@@ -141,11 +168,12 @@ class Feed:
         """Per version and key: occurrences ``m`` and the key's last record ``last``.
 
         ``last`` holds the six non-key fields of the record with the greatest
-        ``line_no``. The aggregate combines map-side, so a version holding a
+        ``line_no``. Records are dealt out by key alone, so a version holding a
         large share of all lines is split over many tasks.
         """
         vals = F.struct(*[F.col(c) for c in DATA_COLUMNS[1:]])
-        return self.keep(self.good.groupBy("generation", "order_id").agg(
+        buckets = int(self.good.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return self.keep_by_key(self.good.repartition(buckets, KEY).groupBy("generation", "order_id").agg(
             F.count(F.lit(1)).alias("m"),
             F.max_by(vals, "line_no").alias("last"),
         ))
@@ -229,6 +257,9 @@ class Feed:
         if not self._staged_paths:
             return
         spark = self.decoded.sparkSession
+        for name in self._staged_tables:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self._staged_tables.clear()
         jvm = spark.sparkContext._jvm
         conf = spark.sparkContext._jsc.hadoopConfiguration()
         for p in self._staged_paths:

@@ -12,9 +12,9 @@ sequence of merges leaves behind:
   occurrence (``m`` rows); if later files rewrite it, it ends as ``m`` copies
   of the last one's record.
 
-All of this is expressed with aggregates that combine map-side (``min``,
-``max_by``, counts per key), so a key written by a large share of files does
-not gather in one task.
+All of this is expressed with aggregates per key (``min``, ``max_by``, counts).
+The records are dealt into buckets by key once and stored so; every later step
+on keys works bucket by bucket and shuffles only rows of the target.
 
 Which files are accepted depends on order in one way only. Under the ``sql``
 duplicate policy, a file whose repeated key matches a row of the table *at
@@ -42,6 +42,9 @@ POLICIES = ("sql", "last", "error")
 
 _ROW_FIELDS = NON_KEY_DATA_COLUMNS + ["loaded_at", "source_file"]
 
+# A key with more writes than this is spread over several tasks.
+MANY_WRITES = 100_000
+
 # The fixpoint's state is checkpointed every this many rounds.
 _CUT_EVERY = 8
 
@@ -170,7 +173,7 @@ class IngestPlan:
     @cached_property
     def accepted(self) -> DataFrame:
         """Arrivals whose file is merged: ``seq, generation, received_at, uri``."""
-        return self.feed.valid_arrivals.join(self.rejected_for_duplicates, "seq", "left_anti")
+        return self.feed.keep(self.feed.valid_arrivals.join(self.rejected_for_duplicates, "seq", "left_anti"))
 
     # -- writes -------------------------------------------------------------
     @cached_property
@@ -182,7 +185,7 @@ class IngestPlan:
         """
         vk = self.feed.version_keys
         m = F.lit(1).cast("bigint") if self.options.policy == "last" else F.col("m")
-        return self.accepted.join(vk, "generation").select(
+        return self.feed.keep_small(self.accepted).join(vk, "generation").select(
             "seq",
             "generation",
             "order_id",
@@ -204,7 +207,7 @@ class IngestPlan:
     @cached_property
     def key_stats(self) -> DataFrame:
         """Per key written by the feed: first and last write and what they hold."""
-        return self.feed.keep(self.writes.groupBy("order_id").agg(
+        return self.feed.keep_by_key(self.writes.groupBy("order_id").agg(
             F.min("seq").alias("first_seq"),
             F.max("seq").alias("last_seq"),
             F.min_by("m", "seq").alias("m_first"),
@@ -213,6 +216,11 @@ class IngestPlan:
             F.max_by("row", "seq").alias("last_row"),
         ))
 
+    @cached_property
+    def busy_keys(self) -> list[str]:
+        """Keys that very many files write, which are too much for one task."""
+        return [r.order_id for r in self.key_stats.where(F.col("n_writes") > MANY_WRITES).select("order_id").collect()]
+
     @cached_property
     def write_facts(self) -> DataFrame:
         """Each write with its action and the table rows it touches.
@@ -225,7 +233,7 @@ class IngestPlan:
         w = self.writes.join(ks, "order_id").join(self.target_key_counts, "order_id", "left")
         present = F.col("n0").isNotNull() | (F.col("seq") > F.col("first_seq"))
         held = F.coalesce(F.col("n0"), F.col("m_first"))
-        return self.feed.keep(w.select(
+        return self.feed.keep_by_key(w.select(
             "seq",
             "generation",
             "order_id",
@@ -254,12 +262,12 @@ class IngestPlan:
         spread = new_keys.where((F.col("n_writes") == 1) & (F.col("m_first") > 1))
         inserted_all = (
             self.feed.good.join(
-                spread.select(
+                self.feed.keep_small(spread.select(
                     F.col("first_generation").alias("generation"),
                     "order_id",
                     F.col("last_row").getField("loaded_at").alias("loaded_at"),
                     F.col("last_row").getField("source_file").alias("source_file"),
-                ),
+                )),
                 ["generation", "order_id"],
             )
             .select(*TARGET_COLUMNS)

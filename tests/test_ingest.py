@@ -194,3 +194,12 @@ def test_reapplying_last_file_changes_only_lineage_time(spark, edges):
     strip = lambda c: collections.Counter({k[:7] + (k[8],): v for k, v in c.items()})
     assert strip(once) == strip(twice)
     assert json.loads(last.payload)["name"] and T0
+
+
+def test_records_are_shuffled_once_by_key(spark, tmp_path):
+    """Joined by version, the records of one large file would meet in one task."""
+    folder = edge_feed().write(spark, str(tmp_path), TARGET)
+    with jobs.staged_plan(spark, folder, "shuffled_once") as plan:
+        per_key = plan.writes.groupBy("order_id").count()
+        assert "Exchange hashpartitioning" not in per_key._jdf.queryExecution().executedPlan().toString()
+        assert per_key.count() > 0
