@@ -108,6 +108,20 @@ def lag_within(df: DataFrame, keys: list[str], order_col: str, values: list[str]
     )
 
 
+def lag_by_key(df: DataFrame, key: str, order_col: str, values: list[str], busy: list,
+               prefix: str = "prev_") -> DataFrame:
+    """:func:`lag_within` for a key most of whose values have few rows.
+
+    Only the rows of the keys in ``busy`` are split by ranges of ``order_col``;
+    the others take one window, which rows stored by key need no shuffle for.
+    """
+    cols = [order_col] + [v for v in values if v != order_col]
+    each = Window.partitionBy(key).orderBy(order_col)
+    few = df.where(~F.col(key).isin(busy)) if busy else df
+    found = few.select("*", *[F.lag(c).over(each).alias(f"{prefix}{c}") for c in cols])
+    return found.unionByName(lag_within(df.where(F.col(key).isin(busy)), [key], order_col, values, prefix)) if busy else found
+
+
 def running_max_before(df: DataFrame, keys: list[str], order_col: str, value: str, out_col: str,
                        buckets: int = 1024) -> DataFrame:
     """Add ``out_col``: the greatest ``value`` among earlier rows (by ``order_col``)

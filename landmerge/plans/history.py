@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landmerge.functions.running import lag_within, running_agg, running_sum
+from landmerge.functions.running import lag_by_key, lag_within, running_agg, running_sum
 from landmerge.plans.ingest import IngestPlan
 from landmerge.schema import LINEAGE_COLUMNS, NON_KEY_DATA_COLUMNS, TARGET_COLUMNS
 
@@ -46,7 +46,7 @@ class History:
         w = self.writes.select(
             "seq", "order_id", "action", "rows", "row", "in_target", "first_seq", "m_first", "generation"
         )
-        upd = lag_within(w, ["order_id"], "seq", ["row", "generation"]).where(F.col("action") == "update")
+        upd = lag_by_key(w, "order_id", "seq", ["row", "generation"], self.plan.busy_keys).where(F.col("action") == "update")
         new_vals = [F.col("row").getField(c).alias(f"new_{c}") for c in _VALUE_COLUMNS]
 
         # First rewrite of a key the starting table holds: its rows, one by one.
@@ -64,7 +64,7 @@ class History:
             *[F.col(c).alias(f"old_{c}") for c in _VALUE_COLUMNS],
         )
         from_spread = (
-            upd.where(F.col("prev_seq").isNotNull() & spread)
+            self.plan.feed.keep_small(upd.where(F.col("prev_seq").isNotNull() & spread))
             .join(good, ["prev_generation", "order_id"])
             .select("seq", "order_id", *new_vals, *[f"old_{c}" for c in _VALUE_COLUMNS], F.lit(1).alias("weight"))
         )
@@ -194,7 +194,8 @@ class History:
             F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("rows"))).alias("_"),
         ).drop("_")
         # A repeated new key was inserted as read, record by record.
-        records = writes.where(spread).select("seq", "action", "generation", "order_id", *lineage, *extra).join(
+        records = self.plan.feed.keep_small(
+            writes.where(spread).select("seq", "action", "generation", "order_id", *lineage, *extra)).join(
             self.plan.feed.good, ["generation", "order_id"])
         columns = ["seq", "action", *TARGET_COLUMNS, *extra]
         return copies.select(*columns).unionByName(records.select(*columns))
@@ -209,7 +210,8 @@ class History:
         A version is in the table from the arrival ``valid_from`` (null: from the
         start) until just before ``valid_to`` (null: it still is).
         """
-        following = lag_within(self.writes.withColumn("back", -F.col("seq")), ["order_id"], "back", ["seq"], prefix="next_")
+        following = lag_by_key(
+            self.writes.withColumn("back", -F.col("seq")), "order_id", "back", ["seq"], self.plan.busy_keys, "next_")
         written = self._rows_written(following.withColumn("valid_to", F.col("next_seq")), ["valid_to"])
         first = self.plan.key_stats.select("order_id", F.col("first_seq").alias("valid_to"))
         before = self.plan.target.join(first, "order_id", "left").withColumn("valid_from", F.lit(None).cast("bigint"))
@@ -271,7 +273,7 @@ def summary_after_each(plan: IngestPlan) -> DataFrame:
         F.col("row").getField("source_file").alias("src"),
         F.col("row").getField("loaded_at").alias("la"),
     )
-    nxt = lag_within(w.withColumn("_neg", -F.col("seq")), ["order_id"], "_neg", ["seq"], prefix="next_")
+    nxt = lag_by_key(w.withColumn("_neg", -F.col("seq")), "order_id", "_neg", ["seq"], plan.busy_keys, "next_")
     writes = nxt.select(
         "seq", "action", "rows", "src", "la", F.coalesce("next_seq", F.lit(_NEVER)).alias("end")
     )

@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from landmerge.functions.running import lag_within, running_agg, running_max_before, running_sum
+from landmerge.functions.running import lag_by_key, lag_within, running_agg, running_max_before, running_sum
 
 
 def _rows(n=600, seed=7):
@@ -61,3 +61,12 @@ def test_empty_input(spark):
     df = spark.createDataFrame([], "k string, t long, v long")
     assert lag_within(df, ["k"], "t", ["v"]).count() == 0
     assert running_sum(df, "t", "v", "s").where(F.lit(True)).count() == 0
+
+
+def test_lag_by_key_splits_only_busy_keys(spark):
+    rows = [(k, i, f"{k}{i}") for k, n in (("a", 50), ("b", 3), ("c", 1)) for i in range(n)]
+    df = spark.createDataFrame(rows, "k string, i bigint, v string")
+    want = {(k, i, v, i - 1 if i else None, f"{k}{i - 1}" if i else None) for k, i, v in rows}
+    for busy in ([], ["a"], ["a", "b", "c"]):
+        got = lag_by_key(df, "k", "i", ["v"], busy).select("k", "i", "v", "prev_i", "prev_v").collect()
+        assert len(got) == len(rows) and {tuple(r) for r in got} == want
