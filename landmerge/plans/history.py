@@ -223,9 +223,10 @@ def write_versions(versions: DataFrame, folder: str) -> None:
     """Store row versions so that a read as of one arrival skips most files.
 
     Versions are in order of their end, so files whose versions had all ended by
-    then are never opened; those still valid stand together at the end.
+    then are never opened; those still valid stand together at the end. The key
+    parts versions with the same span, such as rows that were never rewritten.
     """
-    order = [F.col("valid_to").asc_nulls_last(), F.col("valid_from").asc_nulls_first()]
+    order = [F.col("valid_to").asc_nulls_last(), F.col("valid_from").asc_nulls_first(), F.col("order_id").asc()]
     versions.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(folder)
 
 

@@ -6,6 +6,7 @@ import pytest
 
 from conftest import data_dir
 from landmerge import jobs
+from landmerge.plans.history import write_versions
 from sequential_oracle import simulate
 
 VALUE_COLS = ["product_name", "quantity", "unit_price", "order_date", "customer_email", "region"]
@@ -139,3 +140,14 @@ def test_summary_after_each_arrival(spark, folder):
            for r in jobs.load_summary_after_each_arrival(spark, folder).collect()}
     exp = {s: (v[0], v[1], utc(v[2]), utc(v[3])) for s, v in summaries.items()}
     assert got == exp
+
+
+def test_rows_never_rewritten_are_stored_in_several_files(spark, tmp_path):
+    versions = spark.range(20_000).selectExpr("cast(null as bigint) valid_from", "cast(null as bigint) valid_to", "cast(id as string) order_id")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_versions(versions, str(tmp_path / "versions"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    sizes = [r["count"] for r in spark.read.parquet(str(tmp_path / "versions")).groupBy("_metadata.file_path").count().collect()]
+    assert sum(sizes) == 20_000 and max(sizes) < 10_000
