@@ -19,7 +19,7 @@ def touched_keys(plan: IngestPlan, arrivals_per_run: int = 20) -> DataFrame:
     before each run follows from sums, without replaying the runs.
     """
     numbered = running_sum(plan.feed.decoded.select("seq", F.lit(1).alias("one")), "seq", "one", "number")
-    runs = plan.feed.keep(numbered.select("seq", F.expr(f"(number - 1) div {int(arrivals_per_run)}").alias("batch")))
+    runs = plan.feed.keep_small(numbered.select("seq", F.expr(f"(number - 1) div {int(arrivals_per_run)}").alias("batch")))
     writes = plan.writes.select("seq", "order_id").join(runs, "seq").select("batch", "order_id").distinct()
     added = plan.key_stats.join(plan.target_key_counts, "order_id", "left_anti").select("order_id", F.col("first_seq").alias("seq"))
     added = added.join(runs, "seq").groupBy("batch").agg(F.count("*").alias("new_keys"))
