@@ -42,7 +42,7 @@ def sales_at_each_close(plan: IngestPlan) -> DataFrame:
     whose number depends on the calendar and not on the data, are then laid out
     over the closes.
     """
-    days = plan.feed.keep(plan.feed.decoded.select("seq", utc_day(F.col("received_at")).alias("day")))
+    days = plan.feed.keep_small(plan.feed.decoded.select("seq", utc_day(F.col("received_at")).alias("day")))
     closes = sorted(r.day for r in days.select("day").distinct().collect())
     if not closes:
         return plan.target.select(F.lit(None).cast("date").alias("close_day"), F.trunc("order_date", "month").alias("order_month"),
@@ -50,10 +50,9 @@ def sales_at_each_close(plan: IngestPlan) -> DataFrame:
     versions = History(plan).versions().select(
         "valid_from", "valid_to", F.trunc("order_date", "month").alias("order_month"),
         (F.col("quantity") * F.col("unit_price")).alias("amount"))
-    spans = versions.groupBy("valid_from", "valid_to", "order_month").agg(F.count("*").alias("orders"), F.sum("amount").alias("revenue"))
     begin, end = (days.select(F.col("seq").alias(f"valid_{side}"), F.col("day").alias(side)) for side in ("from", "to"))
-    by_day = spans.join(begin, "valid_from", "left").join(end, "valid_to", "left").groupBy("from", "to", "order_month").agg(
-        F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"))
+    by_day = versions.join(begin, "valid_from", "left").join(end, "valid_to", "left").groupBy("from", "to", "order_month").agg(
+        F.count("*").alias("orders"), F.sum("amount").alias("revenue"))
     shown = F.filter(F.array(*[F.lit(d) for d in closes]), lambda d: (
         (F.col("from").isNull() | (d >= F.col("from"))) & (F.col("to").isNull() | (d < F.col("to")))))
     return by_day.select(F.explode(shown).alias("close_day"), "order_month", "orders", "revenue").groupBy(
