@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from landmerge.functions.names import ROUTE_LOAD
 from landmerge.plans.ingest import IngestPlan
 from landmerge.schema import NON_KEY_DATA_COLUMNS, TARGET_COLUMNS
+from landmerge.session import spread
 from landmerge.sources.lines import parse_lines
 
 
@@ -47,10 +48,10 @@ def missing_orders(plan: IngestPlan) -> DataFrame:
     the newest version that carries the order.
     """
     outcomes = plan.feed.decoded.select("seq", "generation", "route").join(plan.load_report().select("seq", "status"), "seq")
-    versions = plan.feed.keep(outcomes.groupBy("generation").agg(
+    versions = plan.feed.keep_small(outcomes.groupBy("generation").agg(
         F.max(F.col("route") == ROUTE_LOAD).alias("read"), F.max(F.col("status") == "loaded").alias("loaded")))
     # Keys of loaded versions are in the table, so only the other versions are parsed.
-    lines = plan.feed.object_lines.join(versions.where("loaded"), "generation", "left_anti")
+    lines = spread(plan.feed.object_lines).join(versions.where("loaded"), "generation", "left_anti")
     carried = parse_lines(lines).where("reason is null").select("generation", "order_id").distinct()
     known = plan.target.select("order_id").union(plan.key_stats.select("order_id"))
     left = carried.join(known, "order_id", "left_anti").join(versions, "generation", "left")
