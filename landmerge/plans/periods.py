@@ -26,7 +26,7 @@ def touched_keys(plan: IngestPlan, arrivals_per_run: int = 20) -> DataFrame:
     written = writes.groupBy("batch").agg(F.count("*").alias("written"))
     per_run = runs.groupBy("batch").agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")).join(
         written, "batch", "left").join(added, "batch", "left").fillna(0, ["written", "new_keys"])
-    start = plan.target_key_counts.count()
+    start = plan.target.select("order_id").distinct().count()
     grown = running_sum(per_run, "batch", "new_keys", "grown")
     table_keys, touched = F.lit(start) + F.col("grown") - F.col("new_keys"), F.col("written") - F.col("new_keys")
     return grown.select(
