@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landmerge.functions.names import utc_day
-from landmerge.plans.history import History
 from landmerge.plans.ingest import IngestPlan
 from landmerge.plans.lasting import apply_new
 from landmerge.sources.arrivals import decode_arrivals
@@ -32,7 +31,7 @@ def run_until(table: KeyedTable, arrivals: DataFrame, object_lines: DataFrame, l
 
 def day_log(plan: IngestPlan, rows_before: int) -> DataFrame:
     """What the arrivals of each day did to a table that had ``rows_before`` rows before the first of them."""
-    written = History(plan).writes.groupBy("seq").agg(*[
+    written = plan.actions.groupBy("seq").agg(*[
         F.sum(F.when(F.col("action") == action, F.col("rows"))).alias(name) for action, name in (("update", "updated"), ("insert", "inserted"))])
     per_arrival = plan.feed.decoded.select("seq", utc_day(F.col("received_at")).alias("run_day")).join(
         plan.load_report().select("seq", "status"), "seq").join(written, "seq", "left")
