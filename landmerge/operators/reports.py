@@ -109,11 +109,19 @@ def unite_orders(table: DataFrame) -> DataFrame:
 
     The latest row is the greatest in ``loaded_at``, then ``source_file``, then
     the other columns in turn, nulls lowest. Its nulls are not filled from others.
+    Where ``table`` is dealt out by key, only rows with a mistyped key are shuffled.
     """
     ranked = ["loaded_at", "source_file", *NON_KEY_DATA_COLUMNS]
-    latest = table.groupBy(normalised_key(F.col(KEY)).alias(KEY)).agg(
-        F.count("*").alias("rows"), F.max(F.struct(*ranked)).alias("latest"))
-    return latest.select(KEY, "rows", *[F.col("latest")[c].alias(c) for c in TARGET_COLUMNS if c != KEY])
+
+    def latest(rows: DataFrame, prefix: str) -> DataFrame:
+        return rows.groupBy(KEY).agg(F.count("*").alias(f"{prefix}_rows"), F.max(F.struct(*ranked)).alias(f"{prefix}_latest"))
+
+    normal = F.col(KEY).eqNullSafe(normalised_key(F.col(KEY)))
+    mistyped = table.where(~normal).withColumn(KEY, normalised_key(F.col(KEY)))
+    united = latest(table.where(normal), "normal").join(latest(mistyped, "mistyped"), KEY, "full").select(
+        KEY, (F.coalesce("normal_rows", F.lit(0)) + F.coalesce("mistyped_rows", F.lit(0))).alias("rows"),
+        F.greatest("normal_latest", "mistyped_latest").alias("latest"))
+    return united.select(KEY, "rows", *[F.col("latest")[c].alias(c) for c in TARGET_COLUMNS if c != KEY])
 
 
 def key_variant_groups(table: DataFrame, key: str = "order_id") -> DataFrame:

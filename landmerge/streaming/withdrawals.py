@@ -94,8 +94,7 @@ class WithdrawingIngest(StreamIngest):
             changed = feed.keep(outcomes.join(before, "seq").where("status <> old_status"))
             rewritten = changed.where("'loaded' in (status, old_status)").join(applied, "seq").select("generation").distinct()
             touched = self.table.buckets_of(feed.version_keys.join(rewritten, "generation", "left_semi"))
-            part = plan.of_keys(self.table.bucket_of(self.table.head().buckets).isin(touched))
-            rows = [part.untouched_rows(), *(rows.drop("added") for rows in part.changed_rows())]
+            rows = plan.of_keys(self.table.bucket_of(self.table.head().buckets).isin(touched)).final_rows()
             self.table.update(rows, touched, notes, {WITHDRAWN: new, LOAD_REPORT: changed.drop("old_status")})
         finally:
             feed.release()
