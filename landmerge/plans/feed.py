@@ -173,7 +173,7 @@ class Feed:
         """
         vals = F.struct(*[F.col(c) for c in DATA_COLUMNS[1:]])
         buckets = int(self.good.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return self.keep_by_key(self.good.repartition(buckets, KEY).groupBy("generation", "order_id").agg(
+        return self.keep_by_key(self.good.repartition(buckets, KEY).groupBy("order_id", "generation").agg(
             F.count(F.lit(1)).alias("m"),
             F.max_by(vals, "line_no").alias("last"),
         ))

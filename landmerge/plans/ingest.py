@@ -80,8 +80,9 @@ class IngestPlan:
     @cached_property
     def target_key_counts(self) -> DataFrame:
         """Rows in the starting table per key that it holds and some file carries: ``order_id, n0``."""
-        counts = self.target.groupBy("order_id").agg(F.count(F.lit(1)).alias("n0"))
-        return self.feed.keep_by_key(counts.join(self.feed.version_keys.select("order_id").distinct(), "order_id", "left_semi"))
+        # Hashing the files' keys spares a sort of the whole table.
+        carried = self.target.join(self.feed.version_keys.select("order_id").hint("shuffle_hash"), "order_id", "left_semi")
+        return self.feed.keep_by_key(carried.groupBy("order_id").agg(F.count(F.lit(1)).alias("n0")))
 
     # -- acceptance ----------------------------------------------------------
     @cached_property
@@ -208,7 +209,11 @@ class IngestPlan:
     @property
     def written_keys(self) -> DataFrame:
         """Per key written by the feed: first and last write and what they hold."""
-        return self.writes.groupBy("order_id").agg(
+        return self._per_key(self.writes)
+
+    @staticmethod
+    def _per_key(writes: DataFrame) -> DataFrame:
+        return writes.groupBy("order_id").agg(
             F.min("seq").alias("first_seq"),
             F.max("seq").alias("last_seq"),
             F.min_by("m", "seq").alias("m_first"),
@@ -236,7 +241,8 @@ class IngestPlan:
         (``rows`` = the table rows holding the key).
         """
         ks = self.key_stats.select("order_id", "first_seq", "m_first")
-        w = self.writes.join(ks, "order_id").join(self.target_key_counts, "order_id", "left")
+        w = self.writes.join(ks.hint("shuffle_hash"), "order_id").join(
+            self.target_key_counts.hint("shuffle_hash"), "order_id", "left")
         present = F.col("n0").isNotNull() | (F.col("seq") > F.col("first_seq"))
         held = F.coalesce(F.col("n0"), F.col("m_first"))
         return w.select(
@@ -268,12 +274,16 @@ class IngestPlan:
         ``added`` tells rows by which the table grows from those that replace one.
         The first frame, with nearly all rows, stays dealt out by key.
         """
-        ks = self.written_keys.join(self.target_key_counts, "order_id", "left")
+        counts = self.target_key_counts.hint("shuffle_hash")
+        ks = self.written_keys.join(counts, "order_id", "left")
         new = F.col("n0").isNull()
         # A new key written once by a file that repeats it: every record, as read.
         spread = new & (F.col("n_writes") == 1) & (F.col("m_first") > 1)
+        # Few keys are repeated in a file, so only their writes are looked at for this.
+        repeated = self.feed.keep_small(self.writes.where(F.col("m") > 1).select("order_id").distinct())
+        of_repeated = self._per_key(self.writes.join(repeated, "order_id", "left_semi")).join(counts, "order_id", "left")
         inserted_all = self.feed.good.join(
-            self.feed.keep_small(ks.where(spread).select(
+            self.feed.keep_small(of_repeated.where(spread).select(
                 F.col("first_generation").alias("generation"),
                 "order_id",
                 F.col("last_row").getField("loaded_at").alias("loaded_at"),

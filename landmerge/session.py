@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Runtime SQL settings the jobs apply; all are standard Spark options.
 # Broadcasts are decided from measured sizes only: the planner's estimate
@@ -67,13 +68,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame, factor: int = 2) -> DataFrame:
-    """Spread a scan that arrives in fewer partitions than the cluster has cores.
+    """Spread a scan of which some task would read more than twice its share.
 
-    Large inputs already come in many file splits and pass through unchanged;
-    a small file read as a single split is redistributed round-robin, so the
-    CPU-bound steps after it (record parsing) use every core.
+    Large inputs come in many file splits and pass through unchanged. A small
+    file is one split, and of a large table a filter may leave rows in a few
+    splits only; such rows are redistributed round-robin, so the CPU-bound steps
+    after it (record parsing) use every core.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores * factor)
+    held = df.select(F.spark_partition_id().alias("split")).groupBy("split").count()
+    rows, most = held.agg(F.sum("count"), F.max("count")).first()
+    return df.repartition(cores * factor) if rows and most * cores > 2 * rows else df

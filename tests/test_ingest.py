@@ -5,6 +5,7 @@ import collections
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_dir
 from feeds import HEADER, FeedBuilder, uri
@@ -203,3 +204,22 @@ def test_records_are_shuffled_once_by_key(spark, tmp_path):
         per_key = plan.writes.groupBy("order_id").count()
         assert "Exchange hashpartitioning" not in per_key._jdf.queryExecution().executedPlan().toString()
         assert per_key.count() > 0
+
+
+def test_rows_left_in_one_split_are_spread(spark):
+    from landmerge.session import spread
+
+    rows = spark.range(0, 16_000, 1, 16)
+    few = spread(rows.where("id < 1000"))
+    assert few.select(F.spark_partition_id()).distinct().count() > 1
+    assert sorted(r.id for r in few.collect()) == list(range(1000))
+    assert spread(rows) is rows
+
+
+def test_writes_find_their_keys_by_hashing(spark, edges):
+    plan = jobs.plan_of(spark, edges)
+    for made in (plan.target_key_counts, plan.actions):
+        made.count()
+    text = plan.actions._jdf.queryExecution().sparkPlan().toString()
+    assert text.count("ShuffledHashJoin") >= 2
+    plan.feed.release()
