@@ -27,13 +27,13 @@ class History:
 
     @cached_property
     def writes(self) -> DataFrame:
-        return self.plan.write_facts
+        return self.plan.actions
 
     def change_log(self) -> DataFrame:
         """``seq, order_id, action, rows`` for every write."""
         return self.writes.select("seq", "order_id", "action", "rows")
 
-    @cached_property
+    @property
     def replaced(self) -> DataFrame:
         """For each rewrite, the values it replaced, with a row weight.
 
@@ -43,40 +43,42 @@ class History:
         for a key's first rewrite they are the starting table's rows, or the
         records a repeated insert added.
         """
+        old = [f"old_{c}" for c in _VALUE_COLUMNS]
+        new_vals = [F.col("row").getField(c).alias(f"new_{c}") for c in _VALUE_COLUMNS]
         w = self.writes.select(
             "seq", "order_id", "action", "rows", "row", "in_target", "first_seq", "m_first", "generation"
         )
-        upd = lag_by_key(w, "order_id", "seq", ["row", "generation"], self.plan.busy_keys).where(F.col("action") == "update")
-        new_vals = [F.col("row").getField(c).alias(f"new_{c}") for c in _VALUE_COLUMNS]
 
+        def rewrites(writes):
+            found = lag_by_key(writes, "order_id", "seq", ["row", "generation"], self.plan.busy_keys)
+            return found.where(F.col("action") == "update")
+
+        inserted_all = ~F.col("in_target") & (F.col("m_first") > 1)
+        spread = inserted_all & (F.col("prev_seq") == F.col("first_seq"))
         # First rewrite of a key the starting table holds: its rows, one by one.
-        from_target = (
-            upd.where(F.col("prev_seq").isNull())
-            .join(self.plan.target.select("order_id", *[F.col(c).alias(f"old_{c}") for c in _VALUE_COLUMNS]),
-                  "order_id")
-            .select("seq", "order_id", *new_vals, *[f"old_{c}" for c in _VALUE_COLUMNS], F.lit(1).alias("weight"))
+        # Otherwise every row holding the key carries the previous write's record.
+        first = F.col("prev_seq").isNull()
+        upd = rewrites(w).where(first | ~spread)
+        held = self.plan.target.select(F.col("order_id").alias("held_id"), *[F.col(c).alias(f"old_{c}") for c in _VALUE_COLUMNS])
+        usual = upd.join(held, first & (F.col("order_id") == F.col("held_id")), "left").select(
+            "seq",
+            "order_id",
+            *new_vals,
+            *[F.when(first, F.col(f"old_{c}")).otherwise(F.col("prev_row").getField(c)).alias(f"old_{c}") for c in _VALUE_COLUMNS],
+            F.when(first, F.lit(1)).otherwise(F.col("rows")).alias("weight"),
         )
         # First rewrite of a key inserted several times by one file: those records.
-        spread = (F.col("prev_seq") == F.col("first_seq")) & ~F.col("in_target") & (F.col("m_first") > 1)
         good = self.plan.feed.good.select(
             F.col("generation").alias("prev_generation"),
             "order_id",
             *[F.col(c).alias(f"old_{c}") for c in _VALUE_COLUMNS],
         )
         from_spread = (
-            self.plan.feed.keep_small(upd.where(F.col("prev_seq").isNotNull() & spread))
+            self.plan.feed.keep_small(rewrites(w.where(inserted_all)).where(spread))
             .join(good, ["prev_generation", "order_id"])
-            .select("seq", "order_id", *new_vals, *[f"old_{c}" for c in _VALUE_COLUMNS], F.lit(1).alias("weight"))
-        )
-        # Otherwise every row holding the key carries the previous write's record.
-        from_prev = upd.where(F.col("prev_seq").isNotNull() & ~spread).select(
-            "seq",
-            "order_id",
-            *new_vals,
-            *[F.col("prev_row").getField(c).alias(f"old_{c}") for c in _VALUE_COLUMNS],
-            F.col("rows").alias("weight"),
+            .select("seq", "order_id", *new_vals, *old, F.lit(1).alias("weight"))
         )
-        return self.plan.feed.keep(from_target.unionByName(from_spread).unionByName(from_prev))
+        return usual.unionByName(from_spread)
 
     def merge_counts(self) -> DataFrame:
         """Per loaded arrival: records, rows updated, unchanged, inserted, and table size after."""

@@ -224,18 +224,21 @@ class IngestPlan:
 
     @cached_property
     def key_stats(self) -> DataFrame:
-        """:attr:`written_keys`, stored for several readers."""
-        return self.feed.keep_by_key(self.written_keys)
+        """:attr:`written_keys` without the records' values, stored for several readers."""
+        return self.feed.keep_by_key(self.written_keys.drop("last_row"))
 
     @cached_property
     def busy_keys(self) -> list[str]:
         """Keys that very many files write, which are too much for one task."""
         return [r.order_id for r in self.key_stats.where(F.col("n_writes") > MANY_WRITES).select("order_id").collect()]
 
-    @property
+    @cached_property
     def actions(self) -> DataFrame:
         """Each write with its action and the table rows it touches.
 
+        This is not stored: all it is made from lies dealt out by key, so deriving
+        it again moves no rows, and each reader reads only the columns it needs.
+
         ``action`` is ``insert`` when the key is absent from the table just
         before the write (``rows`` = its ``m`` records), else ``update``
         (``rows`` = the table rows holding the key).

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from feeds import HEADER, FeedBuilder, uri
 from landmerge import jobs
+from landmerge.plans.history import History
 from sequential_oracle import simulate
 
 
@@ -206,6 +207,20 @@ def test_records_are_shuffled_once_by_key(spark, tmp_path):
         assert per_key.count() > 0
 
 
+def test_history_reports_store_values_once(spark, tmp_path):
+    """Values are stored as read and per key and file; reports derive the rest without storing copies."""
+    folder = edge_feed().write(spark, str(tmp_path), TARGET)
+    with jobs.staged_plan(spark, folder, "values_once") as plan:
+        def with_values():
+            return sum("product_name" in spark.read.parquet(p).schema.simpleString() for p in plan.feed._staged_paths)
+
+        history = History(plan)
+        assert history.change_log().count() > 0 and history.surviving_rows().count() > 0
+        assert with_values() == 2
+        assert history.column_changes().count() > 0
+        assert with_values() == 3  # and the few rewrites of keys that one file inserted several times
+
+
 def test_rows_left_in_one_split_are_spread(spark):
     from landmerge.session import spread
 
