@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 from landmerge.functions.names import ROUTE_HIDDEN, ROUTE_LOAD, ROUTE_SKIP
 from landmerge.plans.feed import Feed
 from landmerge.schema import NON_KEY_DATA_COLUMNS, TARGET_COLUMNS
+from landmerge.sources.lines import BROADCAST_VERSIONS
 
 POLICIES = ("sql", "last", "error")
 
@@ -187,7 +188,8 @@ class IngestPlan:
         """
         vk = self.feed.version_keys
         m = F.lit(1).cast("bigint") if self.options.policy == "last" else F.col("m")
-        return self.feed.keep_small(self.accepted).join(vk, "generation").select(
+        few = self.accepted.count() <= BROADCAST_VERSIONS
+        found = (F.broadcast(self.accepted) if few else self.accepted).join(vk, "generation").select(
             "seq",
             "generation",
             "order_id",
@@ -198,6 +200,8 @@ class IngestPlan:
                 F.col("uri").alias("source_file"),
             ).alias("row"),
         )
+        # A join of very many files deals the records out by file; that is done once.
+        return found if few else self.feed.keep_by_key(found)
 
     def of_keys(self, wanted: Column) -> IngestPlan:
         """This plan for the keys that meet ``wanted``; which files are accepted still depends on all keys."""

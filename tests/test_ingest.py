@@ -207,6 +207,16 @@ def test_records_are_shuffled_once_by_key(spark, tmp_path):
         assert per_key.count() > 0
 
 
+def test_records_of_very_many_files_are_joined_once(spark, tmp_path, monkeypatch):
+    """A list of files too long to broadcast is joined with a shuffle, which later steps must not repeat."""
+    folder = edge_feed().write(spark, str(tmp_path), TARGET)
+    expected = rows(jobs.change_log(spark, folder))
+    monkeypatch.setattr("landmerge.plans.ingest.BROADCAST_VERSIONS", 0)
+    assert rows(jobs.change_log(spark, folder)) == expected
+    with jobs.staged_plan(spark, folder, "joined_once") as plan:
+        assert "Exchange" not in plan.writes._jdf.queryExecution().executedPlan().toString()
+
+
 def test_history_reports_store_values_once(spark, tmp_path):
     """Values are stored as read and per key and file; reports derive the rest without storing copies."""
     folder = edge_feed().write(spark, str(tmp_path), TARGET)
