@@ -271,20 +271,15 @@ def summary_after_each(plan: IngestPlan) -> DataFrame:
     """
     spark = plan.target.sparkSession
     arrivals = plan.feed.decoded.select("seq")
-    w = plan.write_facts.select(
-        "seq", "order_id", "action", "rows",
-        F.col("row").getField("source_file").alias("src"),
-        F.col("row").getField("loaded_at").alias("la"),
-    )
+    w = plan.actions.select("seq", "order_id", "action", "rows")
     nxt = lag_by_key(w.withColumn("_neg", -F.col("seq")), "order_id", "_neg", ["seq"], plan.busy_keys, "next_")
-    writes = nxt.select(
-        "seq", "action", "rows", "src", "la", F.coalesce("next_seq", F.lit(_NEVER)).alias("end")
-    )
+    writes = plan.feed.keep(nxt.select("seq", "action", "rows", F.coalesce("next_seq", F.lit(_NEVER)).alias("end")))
+    lineage = plan.feed.keep_small(plan.accepted.select("seq", F.col("uri").alias("src"), F.col("received_at").alias("la")))
     first = plan.key_stats.select("order_id", "first_seq")
-    start_rows = plan.target.join(first, "order_id", "left").select(
+    start_rows = plan.feed.keep(plan.target.join(first, "order_id", "left").select(
         F.col("source_file").alias("src"), F.col("loaded_at").alias("la"),
         F.coalesce("first_seq", F.lit(_NEVER)).alias("end"),
-    )
+    ))
     t0 = arrivals.agg(F.min("seq")).first()[0]
     t0 = (t0 or 0) - 1
     start_count = plan.target.count()
@@ -297,10 +292,10 @@ def summary_after_each(plan: IngestPlan) -> DataFrame:
     )
 
     # files_loaded
+    of_files = writes.join(lineage.where(F.col("src").isNotNull()), "seq")
     deltas = (
-        writes.where(F.col("src").isNotNull()).select("src", F.col("seq").alias("t"), F.col("rows").alias("d"))
-        .unionByName(writes.where(F.col("src").isNotNull() & (F.col("end") < _NEVER))
-                     .select("src", F.col("end").alias("t"), (-F.col("rows")).alias("d")))
+        of_files.select("src", F.col("seq").alias("t"), F.col("rows").alias("d"))
+        .unionByName(of_files.where(F.col("end") < _NEVER).select("src", F.col("end").alias("t"), (-F.col("rows")).alias("d")))
         .unionByName(start_rows.where(F.col("src").isNotNull()).select("src", F.lit(t0).alias("t"), F.lit(1).alias("d")))
         .unionByName(start_rows.where(F.col("src").isNotNull() & (F.col("end") < _NEVER))
                      .select("src", F.col("end").alias("t"), F.lit(-1).alias("d")))
@@ -322,10 +317,7 @@ def summary_after_each(plan: IngestPlan) -> DataFrame:
     ).select(F.col("t").alias("seq"), "files_loaded")
 
     # latest_load and earliest_load from the feed
-    wrote = writes.groupBy("seq").agg(
-        F.max("la").alias("la"),
-        F.max("end").alias("end"),
-    )
+    wrote = writes.groupBy("seq").agg(F.max("end").alias("end")).join(lineage.select("seq", "la"), "seq")
     latest_feed = running_agg(
         arrivals.join(wrote.select("seq", "la"), "seq", "left"), ["seq"], "la", "latest_feed", "max"
     ).select("seq", "latest_feed")

@@ -265,11 +265,6 @@ class IngestPlan:
             "m_first",
         )
 
-    @cached_property
-    def write_facts(self) -> DataFrame:
-        """:attr:`actions`, stored for several readers."""
-        return self.feed.keep_by_key(self.actions)
-
     # -- results ------------------------------------------------------------
     def untouched_rows(self) -> DataFrame:
         """Rows of the starting table whose keys no accepted file carries."""
