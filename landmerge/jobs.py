@@ -419,10 +419,7 @@ def superseded_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def most_written_keys(history, n: int = 5) -> list[str]:
     """The ``n`` keys the feed writes most often (ties by key)."""
-    top = (
-        history.writes.groupBy("order_id").count()
-        .orderBy(F.desc("count"), "order_id").limit(n).collect()
-    )
+    top = history.plan.key_stats.select("order_id", "n_writes").orderBy(F.desc("n_writes"), "order_id").limit(n).collect()
     return [r["order_id"] for r in top]
 
 
